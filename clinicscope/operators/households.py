@@ -42,17 +42,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     edges = edges.select("src", "dst")
     for i in range(max_rounds):
         # smallest label among the node and its neighbours
-        via = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label")
+        src_labels = labels.select(F.col("node").alias("src"), F.col("label").alias("_l"))
+        via = edges.join(src_labels, "src").select(F.col("dst").alias("node"), F.col("_l").alias("label"))
         cand = labels.unionByName(via).groupBy("node").agg(F.min("label").alias("label"))
         # pointer jumping: adopt the label of the label
-        jump = cand.alias("a").join(cand.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"),
-            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
+        hop = cand.select(F.col("node").alias("_hn"), F.col("label").alias("_hl"))
+        jump = cand.join(hop, cand.label == hop._hn, "left").select(
+            "node", F.least("label", F.coalesce("_hl", "label")).alias("label"))
         if (i + 1) % checkpoint_every == 0:
             jump = jump.checkpoint()
-        changed = jump.alias("n").join(labels.alias("o"), "node").where(
-            F.col("n.label") != F.col("o.label")).limit(1).count()
+        old = labels.select(F.col("node").alias("_on"), F.col("label").alias("_ol"))
+        changed = jump.join(old, jump.node == old._on).where(F.col("label") != F.col("_ol")).limit(1).count()
         labels = jump
         if changed == 0:
             return labels
