@@ -24,6 +24,8 @@ from clinicscope.operators import (
     warehouse,
 )
 from clinicscope.operators import tables as tbl
+from clinicscope.plans import refresh as refresh_plan
+from clinicscope.session import new_work_dir
 from clinicscope.sources.warehouse import read_ledger, read_tables
 
 # Pinned reporting date of the scheduled reports.
@@ -379,3 +381,13 @@ def approx_sale_quantiles_by_product(spark: SparkSession, data_dir: str) -> Data
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most sold products per clinic."""
     return approx.approx_top_products(_read(spark, data_dir, ["f_sales"])["f_sales"])
+
+
+# ---- whole runs ------------------------------------------------------------------
+
+def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole refresh into a new folder under the shared checkpoint root;
+    returns the size summary of the eight written datasets."""
+    t = _read(spark, data_dir, DETAIL_INPUTS)
+    return refresh_plan.refresh(spark, t, ledgers(spark, data_dir), new_work_dir(spark, "nightly-refresh"),
+                                REPORT_AS_OF)
