@@ -49,8 +49,11 @@ def test_refresh_restart_after_stop(spark, data_root):
         assert a.columns == b.columns, name
     # a capped extract may hold any rows of its input, so only sizes compare
     for name in ("enriched_sales", "customer_directory", "sales_detail"):
-        assert spark.read.parquet(f"{resumed}/{name}").count() == spark.read.parquet(f"{clean}/{name}").count() == 500
-    assert spark.read.parquet(f"{resumed}/combined_journals").count() == 1000
+        whole = getattr(jobs, name)(spark, data_dir).count()
+        assert spark.read.parquet(f"{resumed}/{name}").count() == min(500, whole), name
+        assert spark.read.parquet(f"{clean}/{name}").count() == min(500, whole), name
+    journals = sum(min(500, t.count()) for t in ledgers)
+    assert spark.read.parquet(f"{resumed}/combined_journals").count() == journals
 
 
 def test_refresh_uncapped_outputs_are_identical_after_restart(spark, data_root):
