@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from clinicscope.functions.expressions import as_date, contains_keyword, line_total, whole_days
 from clinicscope.operators.reports import dated_lines
+from clinicscope.session import ensure_checkpoint_dir
 
 DEC23 = "decimal(23,2)"
 
@@ -122,6 +123,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
     offset computation; no task ever holds all rows. The order must be total
     (end it with a unique key) for the result to be deterministic.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
     # The slice id depends on sampled range bounds, so the sliced rows are
     # written once (a reliable checkpoint in the shared folder) and both the

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinicscope.session import ensure_checkpoint_dir
+
 
 def customer_links(sales: DataFrame) -> DataFrame:
     """Undirected edges (src, dst) between customers sharing an animal."""
@@ -38,6 +40,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
 
     ``edges`` holds both directions of every undirected edge (src, dst).
     """
+    ensure_checkpoint_dir(nodes.sparkSession)
     labels = nodes.select("node", F.col("node").alias("label"))
     edges = edges.select("src", "dst")
     for i in range(max_rounds):

@@ -55,20 +55,27 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from ``spark.checkpoint.dir`` or from the context's checkpoint folder.
-    Raises when neither is set: a job must not guess a local folder, because
-    executors on other machines could not read it.
+    Read from ``spark.checkpoint.dir`` or from the context's checkpoint
+    folder. When neither is set, a ``_checkpoints`` folder under the session's
+    warehouse location (the cluster's shared table storage) is used and set
+    as the context's checkpoint folder, so ``DataFrame.checkpoint`` works too.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if value:
         return value.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    raise RuntimeError(
-        "No shared checkpoint folder: set spark.checkpoint.dir on the session "
-        "or call sparkContext.setCheckpointDir() with a folder all executors can read"
-    )
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    spark.sparkContext.setCheckpointDir(f"{warehouse}/_checkpoints")
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has a shared folder to write to."""
+    if not spark.sparkContext.getCheckpointDir():
+        value = spark.conf.get("spark.checkpoint.dir", None)
+        if value:
+            spark.sparkContext.setCheckpointDir(value)
+        else:
+            checkpoint_root(spark)
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
