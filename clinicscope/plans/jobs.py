@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinicscope.operators import (
     approx,
@@ -391,3 +392,21 @@ def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _read(spark, data_dir, DETAIL_INPUTS)
     return refresh_plan.refresh(spark, t, ledgers(spark, data_dir), new_work_dir(spark, "nightly-refresh"),
                                 REPORT_AS_OF)
+
+
+def capped_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Development extract: the 100 lowest rows of each source table by its
+    first column (a repeatable cap), reported as (table, first value)."""
+    sources = {"f_sales": _read(spark, data_dir, ["f_sales"])["f_sales"],
+               "d_customer": _read(spark, data_dir, ["d_customer"])["d_customer"],
+               "journals_a": spark.read.parquet(f"{data_dir.rstrip('/')}/journals_a.parquet"),
+               "journals_b": spark.read.parquet(f"{data_dir.rstrip('/')}/journals_b.parquet")}
+    parts = []
+    for name, df in sources.items():
+        first = df.columns[0]
+        capped = tbl.cap_rows(df.select(first), 100, order_by=first)
+        parts.append(capped.select(F.lit(name).alias("table_name"), F.col(first).cast("string").alias("first_value")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
