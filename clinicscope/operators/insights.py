@@ -56,7 +56,9 @@ def _timeline(rows: DataFrame, customer: str, ts: str, sale_id: str) -> tuple[Da
     in_ts = Window.partitionBy(customer, ts).orderBy(F.col(sale_id).asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1)
     ids = ids.withColumn("_before_in_ts", F.coalesce(F.sum("_n").over(in_ts), F.lit(0)))
-    stamps = rows.groupBy(customer, ts).agg(F.count(F.lit(1)).alias("_n_ts"))
+    # derived from ids, which the window already clustered by (customer, ts):
+    # no second scan of the lines and no extra shuffle
+    stamps = ids.groupBy(customer, ts).agg(F.sum("_n").alias("_n_ts"))
     by_time = Window.partitionBy(customer).orderBy(ts)
     stamps = stamps.withColumn(
         "_before_ts",
@@ -65,7 +67,7 @@ def _timeline(rows: DataFrame, customer: str, ts: str, sale_id: str) -> tuple[Da
     return ids, stamps
 
 
-def _consult_rows(df: DataFrame, keyword: str, customer: str, ts: str) -> DataFrame:
+def _consult_rows(df: DataFrame, keyword: str) -> DataFrame:
     return df.where(contains_keyword("product_name", keyword))
 
 
@@ -81,7 +83,7 @@ def follow_up_ids(
     flagged if it is not first at its timestamp, or if it is first and the
     previous distinct timestamp is close enough.
     """
-    consults = _consult_rows(df, keyword, customer, ts).where(
+    consults = _consult_rows(df, keyword).where(
         F.col(customer).isNotNull() & F.col(ts).isNotNull()).select(customer, ts, sale_id)
     ids, stamps = _timeline(consults, customer, ts, sale_id)
     near = F.col("_prev_ts").isNotNull() & (whole_days(ts, "_prev_ts") <= days)
@@ -101,7 +103,7 @@ def follow_ups(df: DataFrame, keyword: str = "consult", days: int = 14,
     flagged is returned; repeated lines stay repeated.
     """
     require_columns(df, [sale_id, customer, ts, "product_name"], "follow_ups")
-    consults = _consult_rows(df, keyword, customer, ts)
+    consults = _consult_rows(df, keyword)
     return consults.join(
         follow_up_ids(df, keyword, days, customer, ts, sale_id), sale_id, "left_semi").select(*df.columns)
 
@@ -113,7 +115,7 @@ def consult_gaps(df: DataFrame, keyword: str = "consult", customer: str = "custo
     ``gap_days``, whole days since the preceding line (null for the first).
     """
     require_columns(df, [sale_id, customer, ts, "product_name"], "consult_gaps")
-    consults = _consult_rows(df, keyword, customer, ts).where(
+    consults = _consult_rows(df, keyword).where(
         F.col(customer).isNotNull() & F.col(ts).isNotNull()).select(customer, ts, sale_id)
     ids, stamps = _timeline(consults, customer, ts, sale_id)
     j = ids.join(stamps.select(customer, ts, "_before_ts", "_prev_ts"), [customer, ts])
@@ -137,7 +139,7 @@ def care_episodes(df: DataFrame, keyword: str = "consult", days: int = 14,
     """
     require_columns(df, [customer, ts, "product_name"], "care_episodes")
     stamps = (
-        _consult_rows(df, keyword, customer, ts)
+        _consult_rows(df, keyword)
         .where(F.col(customer).isNotNull() & F.col(ts).isNotNull())
         .groupBy(customer, ts).agg(F.count(F.lit(1)).alias("_n_ts"))
     )
