@@ -42,6 +42,52 @@ _BIG = 1 << 30
 # Consult timelines (follow-ups, gaps, episodes)
 # --------------------------------------------------------------------------
 
+def customer_prefix(stamps: DataFrame, customer: str, ts: str, sums=(), maxes=(),
+                    prev: bool = False) -> DataFrame:
+    """Running values along each customer's timeline, one row per (customer, ts).
+
+    For every column in ``sums``, ``_before_<col>`` is its total over the
+    customer's earlier timestamps; for every column in ``maxes``,
+    ``_upto_<col>`` is its maximum over timestamps up to and including this
+    one; with ``prev``, ``_prev_ts`` is the previous timestamp.
+
+    No window spans a whole customer: values are first combined within each
+    (customer, day) (a window over one customer-day), then across days over a
+    per-customer series of at most one row per calendar day, and the two are
+    joined back. A customer holding a large share of all lines therefore
+    never lands in one task with all of its timestamps.
+    """
+    unb = Window.unboundedPreceding
+    s = stamps.withColumn("_day", F.col(ts).cast("date"))
+    in_day = Window.partitionBy(customer, "_day").orderBy(ts)
+    adds = {}
+    for c in sums:
+        adds[f"_d_{c}"] = F.coalesce(F.sum(c).over(in_day.rowsBetween(unb, -1)), F.lit(0))
+    for c in maxes:
+        adds[f"_d_{c}"] = F.max(c).over(in_day.rowsBetween(unb, 0))
+    if prev:
+        adds["_d_prev"] = F.lag(ts).over(in_day)
+    s = s.withColumns(adds) if adds else s
+    # the rows are clustered by (customer, day) after the window: no shuffle here
+    day_aggs = [F.sum(c).alias(f"_t_{c}") for c in sums] + [F.max(c).alias(f"_t_{c}") for c in maxes]
+    if prev:
+        day_aggs.append(F.max(ts).alias("_t_last"))
+    days = s.groupBy(customer, "_day").agg(*day_aggs)
+    by_day = Window.partitionBy(customer).orderBy("_day").rowsBetween(unb, -1)
+    carried = [customer, "_day"]
+    carried += [F.coalesce(F.sum(f"_t_{c}").over(by_day), F.lit(0)).alias(f"_p_{c}") for c in sums]
+    carried += [F.max(f"_t_{c}").over(by_day).alias(f"_p_{c}") for c in maxes]
+    if prev:
+        carried.append(F.lag("_t_last").over(Window.partitionBy(customer).orderBy("_day")).alias("_p_prev"))
+    j = s.join(days.select(*carried), [customer, "_day"])
+    out = [F.col(c) for c in stamps.columns]
+    out += [(F.col(f"_p_{c}") + F.col(f"_d_{c}")).alias(f"_before_{c}") for c in sums]
+    out += [F.coalesce(F.col(f"_d_{c}"), F.col(f"_p_{c}")).alias(f"_upto_{c}") for c in maxes]
+    if prev:
+        out.append(F.coalesce(F.col("_d_prev"), F.col("_p_prev")).alias("_prev_ts"))
+    return j.select(*out)
+
+
 def _timeline(rows: DataFrame, customer: str, ts: str, sale_id: str) -> tuple[DataFrame, DataFrame]:
     """Per-customer order of lines by (ts, sale_id nulls last), without a
     window over raw lines.
@@ -59,11 +105,8 @@ def _timeline(rows: DataFrame, customer: str, ts: str, sale_id: str) -> tuple[Da
     # derived from ids, which the window already clustered by (customer, ts):
     # no second scan of the lines and no extra shuffle
     stamps = ids.groupBy(customer, ts).agg(F.sum("_n").alias("_n_ts"))
-    by_time = Window.partitionBy(customer).orderBy(ts)
-    stamps = stamps.withColumn(
-        "_before_ts",
-        F.coalesce(F.sum("_n_ts").over(by_time.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).withColumn("_prev_ts", F.lag(ts).over(by_time))
+    stamps = customer_prefix(stamps, customer, ts, sums=["_n_ts"], prev=True).withColumnRenamed(
+        "_before__n_ts", "_before_ts")
     return ids, stamps
 
 
@@ -143,12 +186,11 @@ def care_episodes(df: DataFrame, keyword: str = "consult", days: int = 14,
         .where(F.col(customer).isNotNull() & F.col(ts).isNotNull())
         .groupBy(customer, ts).agg(F.count(F.lit(1)).alias("_n_ts"))
     )
-    by_time = Window.partitionBy(customer).orderBy(ts)
-    prev = F.lag(ts).over(by_time)
-    stamps = stamps.withColumn(
-        "_new", F.when(prev.isNull() | (whole_days(ts, prev) > days), 1).otherwise(0))
+    stamps = customer_prefix(stamps, customer, ts, prev=True)
     stamps = stamps.withColumn(
-        "episode_no", F.sum("_new").over(by_time.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+        "_new", F.when(F.col("_prev_ts").isNull() | (whole_days(ts, "_prev_ts") > days), 1).otherwise(0))
+    stamps = customer_prefix(stamps, customer, ts, sums=["_new"]).withColumn(
+        "episode_no", (F.col("_before__new") + F.col("_new")).cast("int"))
     return stamps.groupBy(customer, "episode_no").agg(
         F.min(ts).alias("start_date"), F.max(ts).alias("end_date"),
         F.sum("_n_ts").cast("long").alias("consult_lines"),
@@ -161,7 +203,7 @@ def care_episodes(df: DataFrame, keyword: str = "consult", days: int = 14,
 
 def _conversion_timeline(df: DataFrame, after: str, keyword: str, customer: str, ts: str) -> DataFrame:
     """Per (customer, ts) with a dental line: the latest consult time at or
-    before it (``_last_consult``), from a running max over the customer's
+    before it (``_last_consult``), a running max along the customer's
     distinct timestamps.
     """
     rows = df.where(F.col(customer).isNotNull() & F.col(ts).isNotNull()).select(
@@ -170,8 +212,8 @@ def _conversion_timeline(df: DataFrame, after: str, keyword: str, customer: str,
         contains_keyword("product_name", keyword).cast("int").alias("_d"),
     ).where((F.col("_c") == 1) | (F.col("_d") == 1))
     stamps = rows.groupBy(customer, ts).agg(F.max("_c").alias("_c"), F.max("_d").alias("_d"))
-    upto = Window.partitionBy(customer).orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
-    stamps = stamps.withColumn("_last_consult", F.max(F.when(F.col("_c") == 1, F.col(ts))).over(upto))
+    stamps = stamps.withColumn("_ct", F.when(F.col("_c") == 1, F.col(ts)))
+    stamps = customer_prefix(stamps, customer, ts, maxes=["_ct"]).withColumnRenamed("_upto__ct", "_last_consult")
     return stamps.where(F.col("_d") == 1)
 
 
