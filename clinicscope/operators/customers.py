@@ -120,7 +120,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
     Rows are range-partitioned on the order (so the partitions are sorted
     slices of similar size), numbered within each slice, and offset by the
     sizes of the earlier slices. Only one count per slice reaches the
-    offset computation; no task ever holds all rows. The order must be total
+    driver; no task ever holds all rows. The order must be total
     (end it with a unique key) for the result to be deterministic.
     """
     ensure_checkpoint_dir(df.sparkSession)
@@ -129,15 +129,18 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
     # written once (a reliable checkpoint in the shared folder) and both the
     # slice sizes and the numbering read that same copy.
     sliced = df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
-    sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
-    # one row per slice: a window over this tiny table is cheap
-    offsets = sizes.select(
-        "_slice",
-        (F.sum("_n").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
+    # one count per slice (at most n rows) comes to the driver; the offsets go
+    # back as a broadcast table of the same size
+    sizes = sorted((r["_slice"], r["_n"]) for r in
+                   sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n")).collect())
+    offsets, running = [], 0
+    for slice_id, count in sizes:
+        offsets.append((slice_id, running))
+        running += count
+    offsets_df = df.sparkSession.createDataFrame(offsets or [(0, 0)], "_slice int, _off long")
     numbered = sliced.withColumn("_pos", F.row_number().over(Window.partitionBy("_slice").orderBy(*order)))
-    return numbered.join(F.broadcast(offsets), "_slice").select(
-        *[c for c in df.columns],
-        (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_pos")).cast("long").alias(name))
+    return numbered.join(F.broadcast(offsets_df), "_slice").select(
+        *[c for c in df.columns], (F.col("_off") + F.col("_pos")).cast("long").alias(name))
 
 
 def customer_rfm_scores(tables: Mapping[str, DataFrame], as_of) -> DataFrame:
@@ -156,19 +159,16 @@ def customer_rfm_scores(tables: Mapping[str, DataFrame], as_of) -> DataFrame:
         F.col("visits").alias("frequency"),
         F.coalesce("lifetime_sale", F.lit(0)).cast(DEC23).alias("monetary"),
     ).cache()
-    total = base.agg(F.count(F.lit(1)).alias("_total"))
+    total = base.count()   # one number, read once
     r = global_rank(base, [F.col("recency_days").desc(), F.col("customer_tk").asc()], "_r")
     f = global_rank(base.select("customer_tk", "frequency"),
                     [F.col("frequency").asc(), F.col("customer_tk").asc()], "_f")
     m = global_rank(base.select("customer_tk", "monetary"),
                     [F.col("monetary").asc(), F.col("customer_tk").asc()], "_m")
-    # the customer count is a one-row table, joined on a constant key
-    j = (r.join(f.select("customer_tk", "_f"), "customer_tk")
-         .join(m.select("customer_tk", "_m"), "customer_tk")
-         .join(F.broadcast(total.withColumn("_k", F.lit(1))), F.lit(1) == F.col("_k")))
+    j = r.join(f.select("customer_tk", "_f"), "customer_tk").join(m.select("customer_tk", "_m"), "customer_tk")
 
     def score(c):
-        return (F.floor((F.col(c) - 1) * 5 / F.col("_total")) + 1).cast("int")
+        return (F.floor((F.col(c) - 1) * 5 / F.lit(max(total, 1))) + 1).cast("int")
 
     return j.select("customer_tk", "recency_days", "frequency", "monetary",
                     score("_r").alias("r_score"), score("_f").alias("f_score"), score("_m").alias("m_score"))

@@ -47,10 +47,10 @@ def consult_to_dental_lag(enriched: DataFrame, after: str = "consult", keyword:
     lags = insights.conversion_stamps(enriched, after, keyword, days)
     j = visits.join(lags, ["customer_tk", "invoice_date"])
     counts = j.groupBy(F.col("lag_days").cast("int").alias("lag_days")).agg(F.count(F.lit(1)).alias("visits"))
-    # one-row total, joined on a constant key
-    total = counts.agg(F.sum("visits").alias("_total")).withColumn("_k", F.lit(1))
-    out = counts.join(F.broadcast(total), F.lit(1) == F.col("_k"))
-    return out.select("lag_days", "visits", (F.col("visits") / F.col("_total")).cast("double").alias("share"))
+    # the grand total is one number, read once
+    total = counts.agg(F.sum("visits")).first()[0] or 0
+    return counts.select("lag_days", "visits",
+                         (F.col("visits") / F.lit(max(total, 1))).cast("double").alias("share"))
 
 
 def active_customer_counts(active_lines: DataFrame) -> DataFrame:
