@@ -334,9 +334,12 @@ def lapsed_clients(df: DataFrame, start_year: int = 2018, as_of=None, first_mont
         F.col("anchor").alias("_anchor"), "l_period"))  # one row per month of the span
     reported, _ = lapsed_pairs(df, start_year, as_of, first_month, customer, ts)
     keys = reported.select(customer, "_m", "_anchor")
+    # only lines in some prior window can be reported: drop the rest before
+    # the shuffle that brings lines and lapsed anchors together
     known = (
         df.where(F.col(customer).isNotNull() & F.col(ts).isNotNull())
         .withColumn("_m", month_index(ts))
+        .where((F.col("_m") >= first - 12) & (F.col("_m") <= last - 1))
         .join(keys, [customer, "_m"])
         .drop("_m")
     )
@@ -434,7 +437,10 @@ def active_customers(df: DataFrame, start_year: int = 2020, months: int = 18, as
     """
     require_columns(df, [customer, ts], "active_customers")
     keep = active_months(df, start_year, months, as_of, customer, ts).select(customer, "_m")
-    rows = df.where(F.col(customer).isNotNull() & F.col(ts).isNotNull()).withColumn("_m", month_index(ts))
+    as_of = as_date(as_of or dt.date.today())
+    # only lines of target months can qualify: drop the rest before the shuffle
+    rows = (df.where(F.col(customer).isNotNull() & F.col(ts).isNotNull()).withColumn("_m", month_index(ts))
+            .where((F.col("_m") >= start_year * 12) & (F.col("_m") <= as_of.year * 12 + 11)))
     return rows.join(keep, [customer, "_m"], "left_semi").select(*df.columns)
 
 
