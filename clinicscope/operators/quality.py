@@ -29,33 +29,27 @@ FACT_LINKS = [
 ]
 
 
-def _dimension_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """(dimension, key_value) for every key present in each dimension."""
-    parts = [
-        tables[dim].select(F.lit(name).alias("dimension"), F.col(key).cast("long").alias("key_value"))
-        for name, _, dim, key in FACT_LINKS
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("key_value").isNotNull()).distinct()
-
-
 def orphan_dimension_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Non-null fact key values with no row in their dimension, with the
     number of lines carrying each.
 
-    One scan of the fact table emits (dimension, key) pairs for the seven
-    links; a partial aggregate counts them per map task, and only the distinct
-    keys are anti-joined with the dimension keys.
+    Each link reads one fact column and anti-joins it with the distinct keys
+    of its dimension first, so only orphan lines go on to be counted. The
+    planner broadcasts small dimensions (a map-side filter, no shuffle of the
+    fact column); large ones become a sort-merge anti-join.
     """
     s = tables["f_sales"]
-    pairs = s.select(F.explode(F.array(*[
-        F.struct(F.lit(name).alias("dimension"), F.col(col).cast("long").alias("key_value"))
-        for name, col, _, _ in FACT_LINKS
-    ])).alias("p")).select("p.*").where(F.col("key_value").isNotNull())
-    counts = pairs.groupBy("dimension", "key_value").agg(F.count(F.lit(1)).alias("n_lines"))
-    return counts.join(_dimension_keys(tables), ["dimension", "key_value"], "left_anti")
+    parts = []
+    for name, col, dim, key in FACT_LINKS:
+        keys = tables[dim].select(F.col(key).cast("long").alias("_key")).where(F.col("_key").isNotNull()).distinct()
+        vals = s.select(F.col(col).cast("long").alias("key_value")).where(F.col("key_value").isNotNull())
+        orphans = vals.join(keys, vals.key_value == keys._key, "left_anti")
+        parts.append(orphans.groupBy("key_value").agg(F.count(F.lit(1)).alias("n_lines")).select(
+            F.lit(name).alias("dimension"), "key_value", "n_lines"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 DIMENSION_TABLES = [
