@@ -61,3 +61,28 @@ def active_customer_counts(active_lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("active_lines"),
         F.coalesce(F.sum(F.col("unit_sale") + F.col("fixed_sale")), F.lit(0)).cast("decimal(23,2)").alias("active_sale"),
     )
+
+
+def lapsed_client_contacts(lapsed_sets: DataFrame, d_customer: DataFrame) -> DataFrame:
+    """Customers lapsed in the latest lapse period, with their customer
+    record, for a win-back mailing.
+
+    ``lapsed_sets`` is the output of ``insights.lapsed_customer_sets``; null
+    customers are left out. Customer details come from the customer table
+    when the key has exactly one row there (else null, as a repeated key is
+    ambiguous). The latest period number is one value, read once.
+    """
+    latest = lapsed_sets.agg(F.max("period_no")).first()[0]
+    if latest is None:
+        latest = -1
+    last = lapsed_sets.where((F.col("period_no") == latest) & F.col("customer_tk").isNotNull())
+    record = d_customer.groupBy(F.col("customer_tk").alias("_cu")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.first("customer_id").alias("_id"), F.first("name").alias("_name"),
+        F.first("clinic_tk").alias("_clinic"), F.first("active").alias("_active"))
+    j = last.join(record, last.customer_tk == record._cu, "left")
+    one = F.col("_rows") == 1
+    return j.select(
+        "period_no", "l_period", "customer_tk",
+        F.when(one, F.col("_id")).alias("customer_id"), F.when(one, F.col("_name")).alias("name"),
+        F.when(one, F.col("_clinic")).alias("clinic_tk"), F.when(one, F.col("_active")).alias("active"),
+        "prior_lines")

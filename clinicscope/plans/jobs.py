@@ -410,3 +410,10 @@ def capped_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def lapsed_client_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers lapsed in the latest lapse period with their customer record."""
+    t = _read(spark, data_dir, ENRICHED_INPUTS)
+    sets = insights.lapsed_customer_sets(warehouse.enriched_sales(t), 2018, REPORT_AS_OF, 8)
+    return views.lapsed_client_contacts(sets, t["d_customer"])
