@@ -45,17 +45,39 @@ def rows_of(records) -> Counter:
     return Counter(tuple(norm(v) for v in r) for r in records)
 
 
+def _exact_part(row):
+    """The row with floating values set aside (they are compared with a tolerance)."""
+    return tuple((0, "~") if isinstance(v, float) else norm(v) for v in row)
+
+
+def _floats(row):
+    return [v for v in row if isinstance(v, float)]
+
+
+def _close(a: float, b: float, rel: float = 1e-9) -> bool:
+    if a is None or b is None:
+        return a is b
+    if math.isnan(a) or math.isnan(b):
+        return math.isnan(a) and math.isnan(b)
+    return abs(a - b) <= rel * max(1.0, abs(a), abs(b))
+
+
 def assert_same(spark_df, con, sql: str, label: str = "") -> int:
     got_cols = spark_df.columns
     rel = con.sql(sql)
     want_cols = rel.columns
     assert got_cols == want_cols, f"{label}: columns differ\n spark {got_cols}\n sql   {want_cols}"
-    got = rows_of(spark_df.collect())
-    want = rows_of(rel.fetchall())
+    got_rows, want_rows = spark_df.collect(), rel.fetchall()
+    got, want = Counter(map(_exact_part, got_rows)), Counter(map(_exact_part, want_rows))
     if got != want:
         extra = list((got - want).items())[:5]
         missing = list((want - got).items())[:5]
         raise AssertionError(
             f"{label}: {sum(got.values())} rows vs {sum(want.values())} expected\n"
             f" unexpected {extra}\n missing {missing}")
-    return sum(got.values())
+    # same rows apart from floating values: pair them in a stable order and compare with a tolerance
+    def order(r):
+        return (_exact_part(r), [round(v, 6) if isinstance(v, float) and not math.isnan(v) else 0 for v in r])
+    for g, w in zip(sorted(got_rows, key=order), sorted(want_rows, key=order)):
+        assert all(_close(a, b) for a, b in zip(_floats(tuple(g)), _floats(tuple(w)))), f"{label}: {g} vs {w}"
+    return len(got_rows)

@@ -1,5 +1,5 @@
 """Every named job equals its independent SQL definition, run in DuckDB, on
-the small tables and on the copy with nulls, repeated rows and repeated keys."""
+two sample sizes and on the copy with nulls, repeated rows and repeated keys."""
 
 import pytest
 
@@ -11,7 +11,7 @@ from compare import assert_same, duck
 NAMES = sorted(n for n in oracles.sql_files() if hasattr(jobs, n))
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_sql(spark, data_root, name, folder):
     data_dir = f"{data_root}/{folder}"
