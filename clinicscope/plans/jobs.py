@@ -19,6 +19,7 @@ from clinicscope.operators import (
     households,
     insights,
     journals,
+    models,
     quality,
     reports,
     views,
@@ -417,3 +418,23 @@ def lapsed_client_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _read(spark, data_dir, ENRICHED_INPUTS)
     sets = insights.lapsed_customer_sets(warehouse.enriched_sales(t), 2018, REPORT_AS_OF, 8)
     return views.lapsed_client_contacts(sets, t["d_customer"])
+
+
+# ---- models ----------------------------------------------------------------------
+
+MODEL_INPUTS = ["f_sales", "d_date", "d_product", "d_customer", "d_clinic"]
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five spending and visit-pattern segments of the buying customers."""
+    return models.customer_segments(_read(spark, data_dir, MODEL_INPUTS), REPORT_AS_OF, 5)[0]
+
+
+def lapse_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each active customer's probability of buying nothing in the next twelve months."""
+    return models.lapse_risk(_read(spark, data_dir, MODEL_INPUTS), REPORT_AS_OF, 12)[0]
+
+
+def visit_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly visits per clinic for the thirteen weeks after the reporting date."""
+    return models.visit_demand_forecast(_read(spark, data_dir, MODEL_INPUTS), REPORT_AS_OF, 13)[0]
