@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicscope.functions.expressions import add_days, line_total, whole_days
+from clinicscope.operators.quality import distinct_lines
 from clinicscope.operators.reports import dated_lines
 
 DEC28 = "decimal(28,2)"
@@ -29,7 +30,7 @@ def tag_ledgers(ledgers: Mapping[str, DataFrame], columns: Sequence[str] | None
     for tag, df in ledgers.items():
         d = df if columns is None else df.select(*columns)
         if distinct:
-            d = d.dropDuplicates()
+            d = distinct_lines(d, "journal_line_id") if "journal_line_id" in d.columns else d.dropDuplicates()
         parts.append(d.select(F.lit(tag).alias("ledger"), *d.columns))
     out = parts[0]
     for p in parts[1:]:
@@ -152,7 +153,7 @@ def sales_vs_ledger_revenue(tables: Mapping[str, DataFrame], ledgers: Mapping[st
     The two monthly series are stacked and summed per month, which gives every
     month present on either side without an outer join.
     """
-    sales = dated_lines(tables["f_sales"].dropDuplicates(), tables["d_date"],
+    sales = dated_lines(distinct_lines(tables["f_sales"]), tables["d_date"],
                         ["invoice_date_tk", "unit_sale", "fixed_sale"])
     ws = sales.groupBy("year", "month").agg(
         F.sum(line_total("unit_sale", "fixed_sale")).cast("decimal(23,2)").alias("warehouse_sale"))

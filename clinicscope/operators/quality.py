@@ -74,9 +74,34 @@ def dimension_key_conflicts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _repeated_ids(sales: DataFrame, key: str) -> DataFrame:
+    """Key values carried by two or more lines: a narrow (key, count) shuffle
+    with partial aggregation, whatever the width of the lines."""
+    return (sales.groupBy(key).agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1)
+            .select(F.col(key).alias("_rk")))
+
+
+def distinct_lines(sales: DataFrame, key: str = "sale_id") -> DataFrame:
+    """Distinct full rows of ``sales`` (nulls equal to nulls), exact.
+
+    Identical rows share ``key``, so only rows whose key occurs more than once
+    can be copies. Those keys are found with a narrow shuffle; rows with a
+    unique key pass through as they are, and only the others are compared as
+    whole rows. The planner broadcasts the repeated-key set when it is small
+    at run time (a map-side split of the lines) and uses a sort-merge join
+    otherwise.
+    """
+    repeated = _repeated_ids(sales, key).withColumn("_rep", F.lit(True))
+    tagged = sales.join(repeated, sales[key].eqNullSafe(repeated._rk), "left").select(
+        *[sales[c] for c in sales.columns], F.coalesce(F.col("_rep"), F.lit(False)).alias("_rep"))
+    unique = tagged.where(~F.col("_rep")).drop("_rep")
+    copies = tagged.where(F.col("_rep")).drop("_rep").dropDuplicates()
+    return unique.unionByName(copies)
+
+
 def sales_deduplicated(sales: DataFrame) -> DataFrame:
     """One row per distinct full fact line (nulls equal to nulls)."""
-    return sales.dropDuplicates()
+    return distinct_lines(sales)
 
 
 VALIDATION_RULES = [
@@ -88,19 +113,24 @@ VALIDATION_RULES = [
 def sales_line_validation(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per fact line and load rule it breaks.
 
-    Rules are checked once per distinct full line (identical copies share
-    their verdicts) and the rows are then multiplied back out: every copy
-    reports the line's rules, and every copy after the first also reports
-    'repeated_line'.
+    Key rules are decided on distinct key values (unknown keys are few) and
+    applied to every line, so each copy of a line reports its rules. Every
+    copy after the first of an identical row also reports 'repeated_line';
+    copies can only be among lines whose sale id repeats, so only those are
+    compared as whole rows.
     """
     s = tables["f_sales"].select(*FACT_COLUMNS)
-    lines = s.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
 
     def member(dim: str, key: str, col: str, flag: str, df: DataFrame) -> DataFrame:
-        keys = tables[dim].select(F.col(key).alias(flag)).where(F.col(flag).isNotNull()).distinct()
-        return df.join(keys, df[col] == keys[flag], "left")
-
-    checked = lines
+        # unknown keys are few: find them on distinct key values, then flag lines
+        # with a join the planner can broadcast once it sees their size
+        known = tables[dim].select(F.col(key).alias("_known")).where(F.col("_known").isNotNull()).distinct()
+        values = s.select(F.col(col).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+        unknown = values.join(known, values._v == known._known, "left_anti").select(
+            F.col("_v").alias(flag), F.lit(True).alias(f"{flag}_missing"))
+        return df.join(unknown, df[col] == unknown[flag], "left")
+
+    checked = s.withColumn("_copies", F.lit(1))
     for dim, key, col, flag in [
         ("d_customer", "customer_tk", "customer_tk", "_cu"), ("d_product", "product_tk", "product_tk", "_pr"),
         ("d_clinic", "clinic_tk", "clinic_tk", "_cl"), ("d_patient", "patient_tk", "patient_tk", "_pa"),
@@ -108,7 +138,7 @@ def sales_line_validation(tables: Mapping[str, DataFrame]) -> DataFrame:
     ]:
         checked = member(dim, key, col, flag, checked)
     def unknown(c: str, flag: str):
-        return F.col(c).isNotNull() & F.col(flag).isNull()
+        return F.coalesce(F.col(f"{flag}_missing"), F.lit(False))
 
     rules = [
         ("null_customer", F.col("customer_tk").isNull()),
@@ -121,14 +151,16 @@ def sales_line_validation(tables: Mapping[str, DataFrame]) -> DataFrame:
         ("unknown_date", unknown("invoice_date_tk", "_dt")),
         ("null_amount", F.col("unit_sale").isNull()),
     ]
-    broken = F.filter(
-        F.array(*[F.when(cond, F.struct(F.lit(name).alias("reason"), F.col("_copies").alias("n")))
-                  for name, cond in rules],
-                F.when(F.col("_copies") > 1, F.struct(F.lit("repeated_line").alias("reason"),
-                                                      (F.col("_copies") - 1).alias("n")))),
-        lambda x: x.isNotNull())
-    per_rule = checked.select("sale_id", F.explode(broken).alias("r")).select("sale_id", "r.reason", "r.n")
-    return per_rule.select("sale_id", "reason", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("_i")).drop("_i")
+    broken = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull())
+    per_rule = checked.select("sale_id", F.explode(broken).alias("reason"))
+    # every copy after the first of an identical row: only lines whose sale id
+    # repeats can be copies, so only those are grouped as whole rows
+    repeated = _repeated_ids(s, "sale_id")
+    candidates = s.join(repeated, s.sale_id.eqNullSafe(repeated._rk), "left_semi")
+    copies = candidates.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    extra = copies.select("sale_id", F.explode(F.sequence(F.lit(2), F.col("_n").cast("int"))).alias("_i")).select(
+        "sale_id", F.lit("repeated_line").alias("reason"))
+    return per_rule.unionByName(extra)
 
 
 def practice_mismatch_sales(tables: Mapping[str, DataFrame]) -> DataFrame:
