@@ -196,7 +196,10 @@ def visit_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Lines are shuffled once by visit id; the de-duplication of repeated lines
     and the per-visit aggregation then both run inside that partitioning
-    (visit id is part of the full-row key), so there is a single exchange.
+    (visit id is part of the full-row key), so there is a single exchange. A
+    visit is one invoice of a handful of lines, so no visit partition is
+    large. (Partial aggregation before the shuffle was measured slower: the two
+    distinct counts expand every line three times.)
     """
     cal = tables["d_date"].select(F.col("date_tk").alias("_d_tk"), "date_field")
     s = tables["f_sales"].where(F.col("visit_id").isNotNull())
