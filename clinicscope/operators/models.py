@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from clinicscope.functions.expressions import as_date, line_total, whole_days
 from clinicscope.operators.reports import SERVICE_CATEGORIES, category_of, dated_lines
+from clinicscope.session import ensure_checkpoint_dir
 
 
 def _midnight(d: dt.date):
@@ -77,19 +78,23 @@ def _feature_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c.startswith("_log_") or c.startswith("share_")]
 
 
-def customer_segments(tables: Mapping[str, DataFrame], as_of, k: int = 5, seed: int = 42) -> tuple[DataFrame, float]:
+def customer_segments(tables: Mapping[str, DataFrame], as_of, k: int = 5, seed: int = 42,
+                      evaluate: bool = True) -> tuple[DataFrame, float | None]:
     """Cluster buying customers into ``k`` segments by spend, visit pattern and
     service mix; returns (one row per customer with its segment and features,
-    silhouette of the clustering)."""
-    x = _model_inputs(customer_features(tables, as_of))
+    silhouette of the clustering, or None when ``evaluate`` is off)."""
+    # one row per customer, read by many passes of the estimators: written once
+    ensure_checkpoint_dir(tables["f_sales"].sparkSession)
+    x = _model_inputs(customer_features(tables, as_of)).checkpoint()
     cols = _feature_columns(x)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
-        KMeans(featuresCol="_features", predictionCol="segment", k=k, seed=seed, maxIter=40),
+        KMeans(featuresCol="_features", predictionCol="segment", k=k, seed=seed, maxIter=20),
     ])
     scored = pipeline.fit(x).transform(x)
-    silhouette = ClusteringEvaluator(featuresCol="_features", predictionCol="segment").evaluate(scored)
+    silhouette = (ClusteringEvaluator(featuresCol="_features", predictionCol="segment").evaluate(scored)
+                  if evaluate else None)
     out = scored.select("customer_tk", F.col("segment").cast("int").alias("segment"), "recency_days",
                         "tenure_days", "visits", "sale", "visits_12m", "sale_12m",
                         *[f"share_{c}" for c, _ in SERVICE_CATEGORIES])
@@ -107,21 +112,24 @@ def _lapse_labels(tables: Mapping[str, DataFrame], cutoff: dt.date, months: int)
     return bought
 
 
-def lapse_risk(tables: Mapping[str, DataFrame], as_of, months: int = 12, seed: int = 42) -> tuple[DataFrame, float]:
+def lapse_risk(tables: Mapping[str, DataFrame], as_of, months: int = 12, seed: int = 42,
+               evaluate: bool = True) -> tuple[DataFrame, float | None]:
     """Probability that each active customer (a purchase in the ``months``
     before ``as_of``) buys nothing in the next ``months``.
 
     The model learns from the same question asked ``months`` earlier, whose
     answer is known by ``as_of``: features at that cutoff, label from the
     following ``months``. One customer in five (by key hash) is held out to
-    measure the area under the ROC curve. Returns (scores, held-out AUC).
+    measure the area under the ROC curve. Returns (scores, held-out AUC, or
+    None when ``evaluate`` is off).
     """
     as_of_d = as_date(as_of)
     y, m = divmod(as_of_d.year * 12 + as_of_d.month - 1 - months, 12)
     cutoff = dt.date(y, m + 1, min(as_of_d.day, 28))
     train = _model_inputs(customer_features(tables, cutoff)).where(F.col("visits_12m") > 0)
+    ensure_checkpoint_dir(tables["f_sales"].sparkSession)
     train = train.join(_lapse_labels(tables, cutoff, months), "customer_tk", "left").withColumn(
-        "label", F.when(F.col("_bought").isNull(), 1.0).otherwise(0.0)).drop("_bought")
+        "label", F.when(F.col("_bought").isNull(), 1.0).otherwise(0.0)).drop("_bought").checkpoint()
     cols = _feature_columns(train)
     held_out = (F.abs(F.xxhash64("customer_tk")) % 5) == 0
     pipeline = Pipeline(stages=[
@@ -130,8 +138,8 @@ def lapse_risk(tables: Mapping[str, DataFrame], as_of, months: int = 12, seed: i
         LogisticRegression(featuresCol="_features", labelCol="label", maxIter=100, regParam=0.01),
     ])
     model = pipeline.fit(train.where(~held_out))
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
-        model.transform(train.where(held_out)))
+    auc = (BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
+        model.transform(train.where(held_out))) if evaluate else None)
     now = _model_inputs(customer_features(tables, as_of_d)).where(F.col("visits_12m") > 0)
     scored = model.transform(now)
     out = scored.select("customer_tk", "recency_days", "tenure_days", "visits_12m", "sale_12m",

@@ -427,12 +427,12 @@ MODEL_INPUTS = ["f_sales", "d_date", "d_product", "d_customer", "d_clinic"]
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five spending and visit-pattern segments of the buying customers."""
-    return models.customer_segments(_read(spark, data_dir, MODEL_INPUTS), REPORT_AS_OF, 5)[0]
+    return models.customer_segments(_read(spark, data_dir, MODEL_INPUTS), REPORT_AS_OF, 5, evaluate=False)[0]
 
 
 def lapse_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active customer's probability of buying nothing in the next twelve months."""
-    return models.lapse_risk(_read(spark, data_dir, MODEL_INPUTS), REPORT_AS_OF, 12)[0]
+    return models.lapse_risk(_read(spark, data_dir, MODEL_INPUTS), REPORT_AS_OF, 12, evaluate=False)[0]
 
 
 def visit_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
