@@ -78,10 +78,11 @@ def read_tables(
     order_by: str | None = None,
     fetch_size: int = 10_000,
     driver: str | None = None,
-    prune_null_columns: bool = True,
+    prune_null_columns: bool = False,
 ) -> DataFrame:
     """Read each table (at most ``limit`` rows of each when given; 0 gives
-    none) and stack them by column name, dropping all-null columns.
+    none) and stack them by column name; with ``prune_null_columns``, columns
+    null in every stacked row are dropped.
 
     The cap is applied on the DataFrame, where Spark pushes it into the
     database query when the dialect supports it.
