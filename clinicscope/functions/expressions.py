@@ -13,8 +13,6 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECONDS_PER_DAY = 86400
-
 
 def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -104,12 +104,6 @@ def sales_deduplicated(sales: DataFrame) -> DataFrame:
     return distinct_lines(sales)
 
 
-VALIDATION_RULES = [
-    "null_customer", "unknown_customer", "unknown_product", "unknown_clinic", "unknown_patient",
-    "unknown_user", "null_date", "unknown_date", "null_amount", "repeated_line",
-]
-
-
 def sales_line_validation(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per fact line and load rule it breaks.
 

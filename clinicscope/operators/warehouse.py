@@ -38,13 +38,6 @@ ENRICHED_ADDED = [
     "product_name",
 ]
 
-DETAIL_COLUMNS = [
-    "visit_id", "sale_id", "clinic_tk", "customer_tk", "customer_id", "active",
-    "patient_id", "practice_name", "clinic_name", "user_name", "product_name",
-    "unit_cost", "fixed_cost", "unit_sale", "fixed_sale", "date_tk", "date_field",
-    "month", "year", "clinician",
-]
-
 
 def _check_no_clash(base: DataFrame, added: list[str], what: str) -> None:
     clash = [c for c in added if c in base.columns]
@@ -154,9 +147,6 @@ def sales_detail(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-DETAIL_LINKS = ["user", "customer", "clinic", "practice", "product", "date", "patient"]
-
-
 def dropped_by_detail(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Fact lines kept by ``enriched_sales`` but dropped by ``sales_detail``,
     with the first failing link (user, customer, clinic, practice, product,

@@ -119,14 +119,3 @@ WAREHOUSE = {
     "d_product": D_PRODUCT,
     "d_user": D_USER,
 }
-
-# Key column of each dimension, in the order the fact table refers to them.
-DIMENSION_KEYS = {
-    "d_customer": "customer_tk",
-    "d_patient": "patient_tk",
-    "d_product": "product_tk",
-    "d_user": "user_tk",
-    "d_clinic": "clinic_tk",
-    "d_practice": "practice_tk",
-    "d_date": "date_tk",
-}

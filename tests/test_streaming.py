@@ -74,6 +74,9 @@ def test_daily_clinic_sales_with_late_lines(spark, data_root):
 
 
 def test_journal_dedup_stream(spark, data_root):
+    # the de-duplicating state is kept in RocksDB, as recommended for these streams
+    for key, value in sales.STATE_STORE_CONF.items():
+        spark.conf.set(key, value)
     data_dir = f"{data_root}/odd"
     a, b = read_ledger(spark, data_dir, "journals_a"), read_ledger(spark, data_dir, "journals_b")
     work = tempfile.mkdtemp(prefix="jstream-")
@@ -85,6 +88,8 @@ def test_journal_dedup_stream(spark, data_root):
     for tag, df in (("a", a), ("b", b)):
         _split(df, f"{work}/{tag}/p2", 2, "journal_line_id")
     journals.start_journal_dedup(spark, sources, f"{work}/out", f"{work}/ckpt", 1).awaitTermination()
+    for key in sales.STATE_STORE_CONF:
+        spark.conf.unset(key)
     got = spark.read.parquet(f"{work}/out")
     want = journals.dedup_journal_stream({"a": a, "b": b}).select(*journals.OUTPUT_COLUMNS)
     assert rows_of(got.select(*journals.OUTPUT_COLUMNS).collect()) == rows_of(want.collect())
