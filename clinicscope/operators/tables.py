@@ -192,3 +192,19 @@ def check_identifier(name: str) -> str:
     if not isinstance(name, str) or not _IDENTIFIER.match(name):
         raise ValueError(f"invalid table name {name!r}")
     return name
+
+
+def date_key_bounds(d_date: DataFrame, start, end, key: str = "date_tk", column: str = "date_field"):
+    """Smallest and largest calendar key whose date lies in ``[start, end]``,
+    or None when no day does.
+
+    The calendar is a fixed-size dimension, so this is one small aggregate
+    read as two numbers. A fact-table filter on that key range keeps every
+    line whose date is in the range (a superset filter), and because it is a
+    literal range on a stored column it reaches the Parquet scan, where row-group
+    statistics and date partitions skip the rest.
+    """
+    lo, hi = to_timestamp_bound(start), to_timestamp_bound(end)
+    row = d_date.where((F.col(column) >= lo) & (F.col(column) <= hi)).agg(
+        F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+    return None if row["lo"] is None else (row["lo"], row["hi"])

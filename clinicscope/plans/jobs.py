@@ -27,6 +27,7 @@ from clinicscope.operators import (
 )
 from clinicscope.operators import tables as tbl
 from clinicscope.plans import refresh as refresh_plan
+from clinicscope.operators.calendars import lapse_bounds
 from clinicscope.session import new_work_dir
 from clinicscope.sources.warehouse import read_ledger, read_tables
 
@@ -56,6 +57,33 @@ def ledgers(spark: SparkSession, data_dir: str, names=LEDGERS) -> list[DataFrame
     return [read_ledger(spark, data_dir, n) for n in names]
 
 
+def _months_of_facts(t: dict[str, DataFrame], first_month: int, last_month: int) -> dict[str, DataFrame]:
+    """The tables with the fact lines limited to calendar keys of months
+    ``first_month`` .. ``last_month`` (month indexes), a superset filter that
+    reaches the Parquet scan (see ``tables.date_key_bounds``)."""
+    lo = dt.date(first_month // 12, first_month % 12 + 1, 1)
+    y, m = divmod(last_month + 1, 12)
+    hi = dt.datetime(y, m + 1, 1) - dt.timedelta(microseconds=1)
+    bounds = tbl.date_key_bounds(t["d_date"], lo, hi)
+    sales = t["f_sales"]
+    sales = (sales.where(F.lit(False)) if bounds is None
+             else sales.where(F.col("invoice_date_tk").between(bounds[0], bounds[1])))
+    return {**t, "f_sales": sales}
+
+
+def lapse_frame(spark: SparkSession, data_dir: str, start_year: int = 2018, first_month: int = 8) -> DataFrame:
+    """Enriched lines of the months a lapse report can look at: from the first
+    prior window to the last following window."""
+    first, last = lapse_bounds(start_year, REPORT_AS_OF, first_month)
+    return warehouse.enriched_sales(_months_of_facts(_read(spark, data_dir, ENRICHED_INPUTS), first - 12, last + 11))
+
+
+def active_frame(spark: SparkSession, data_dir: str, start_year: int = 2020, months: int = 18) -> DataFrame:
+    """Detail lines of the months an active-customer report can look at."""
+    last = REPORT_AS_OF.year * 12 + 11
+    return warehouse.sales_detail(_months_of_facts(_read(spark, data_dir, DETAIL_INPUTS), start_year * 12 - months, last))
+
+
 # ---- extracts ---------------------------------------------------------------
 
 def enriched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,12 +120,12 @@ def dental_after_consult(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lapsed_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prior-year lines of customers lapsed at each monthly anchor since August 2018."""
-    return insights.lapsed_clients(enriched_frame(spark, data_dir), 2018, REPORT_AS_OF, 8)
+    return insights.lapsed_clients(lapse_frame(spark, data_dir), 2018, REPORT_AS_OF, 8)
 
 
 def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detail lines of customers who also bought in the 18 months before, since 2020."""
-    return insights.active_customers(detail_frame(spark, data_dir), 2020, 18, REPORT_AS_OF)
+    return insights.active_customers(active_frame(spark, data_dir), 2020, 18, REPORT_AS_OF)
 
 
 # ---- insight views ------------------------------------------------------------
@@ -129,23 +157,23 @@ def consult_to_dental_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lapsed_customer_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct lapsed customers per lapse period."""
-    return insights.lapsed_customer_sets(enriched_frame(spark, data_dir), 2018, REPORT_AS_OF, 8)
+    return insights.lapsed_customer_sets(lapse_frame(spark, data_dir), 2018, REPORT_AS_OF, 8)
 
 
 def lapsed_revenue_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lapsed customers and the prior-year sales they took with them, per period."""
-    return insights.lapsed_revenue_by_period(enriched_frame(spark, data_dir), 2018, REPORT_AS_OF, 8)
+    return insights.lapsed_revenue_by_period(lapse_frame(spark, data_dir), 2018, REPORT_AS_OF, 8)
 
 
 def active_customer_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct returning customers per month."""
-    return insights.active_customer_sets(detail_frame(spark, data_dir), 2020, 18, REPORT_AS_OF)
+    return insights.active_customer_sets(active_frame(spark, data_dir), 2020, 18, REPORT_AS_OF)
 
 
 def active_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returning customers, their lines and sales per month."""
     return views.active_customer_counts(
-        insights.active_customers(detail_frame(spark, data_dir), 2020, 18, REPORT_AS_OF))
+        insights.active_customers(active_frame(spark, data_dir), 2020, 18, REPORT_AS_OF))
 
 
 def product_keyword_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,9 +183,19 @@ def product_keyword_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_in_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales lines invoiced in the first quarter of 2024."""
-    return tbl.filter_dates(enriched_frame(spark, data_dir), "2024-01-01", "2024-03-31").select(
-        "sale_id", "invoice_date")
+    """Sales lines invoiced in the first quarter of 2024.
+
+    The calendar keys of the range bound the fact scan first (pushed down to
+    Parquet); the exact date-time filter then applies to the enriched lines.
+    """
+    start, end = "2024-01-01", "2024-03-31"
+    t = _read(spark, data_dir, ENRICHED_INPUTS)
+    bounds = tbl.date_key_bounds(t["d_date"], start, end)
+    sales = t["f_sales"]
+    sales = (sales.where(F.lit(False)) if bounds is None
+             else sales.where(F.col("invoice_date_tk").between(bounds[0], bounds[1])))
+    enriched = warehouse.enriched_sales({**t, "f_sales": sales})
+    return tbl.filter_dates(enriched, start, end).select("sale_id", "invoice_date")
 
 
 def category_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,9 +453,8 @@ def capped_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lapsed_client_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers lapsed in the latest lapse period with their customer record."""
-    t = _read(spark, data_dir, ENRICHED_INPUTS)
-    sets = insights.lapsed_customer_sets(warehouse.enriched_sales(t), 2018, REPORT_AS_OF, 8)
-    return views.lapsed_client_contacts(sets, t["d_customer"])
+    sets = insights.lapsed_customer_sets(lapse_frame(spark, data_dir), 2018, REPORT_AS_OF, 8)
+    return views.lapsed_client_contacts(sets, _read(spark, data_dir, ["d_customer"])["d_customer"])
 
 
 # ---- models ----------------------------------------------------------------------

@@ -44,3 +44,9 @@ def test_fact_scan_reads_only_needed_columns(spark, data_root):
     plan = _plan(jobs.refunds_by_clinic_month(spark, f"{data_root}/sf0.001"))
     scans = [ln for ln in plan.splitlines() if "FileScan parquet" in ln and "f_sales" in ln]
     assert scans and all("visit_id" not in ln and "customer_tk" not in ln for ln in scans)
+
+
+def test_date_range_reaches_the_fact_scan(spark, data_root):
+    plan = _plan(jobs.sales_in_date_range(spark, f"{data_root}/sf0.001"))
+    scans = [ln for ln in plan.splitlines() if "FileScan parquet" in ln and "f_sales" in ln]
+    assert scans and all("invoice_date_tk" in ln.split("PushedFilters")[1].split("]")[0] for ln in scans)
