@@ -63,19 +63,16 @@ def active_customer_counts(active_lines: DataFrame) -> DataFrame:
     )
 
 
-def lapsed_client_contacts(lapsed_sets: DataFrame, d_customer: DataFrame) -> DataFrame:
-    """Customers lapsed in the latest lapse period, with their customer
-    record, for a win-back mailing.
+def lapsed_client_contacts(lapsed_sets: DataFrame, d_customer: DataFrame, period_no: int) -> DataFrame:
+    """Customers lapsed in lapse period ``period_no`` (normally the latest),
+    with their customer record, for a win-back mailing.
 
     ``lapsed_sets`` is the output of ``insights.lapsed_customer_sets``; null
     customers are left out. Customer details come from the customer table
     when the key has exactly one row there (else null, as a repeated key is
-    ambiguous). The latest period number is one value, read once.
+    ambiguous).
     """
-    latest = lapsed_sets.agg(F.max("period_no")).first()[0]
-    if latest is None:
-        latest = -1
-    last = lapsed_sets.where((F.col("period_no") == latest) & F.col("customer_tk").isNotNull())
+    last = lapsed_sets.where((F.col("period_no") == period_no) & F.col("customer_tk").isNotNull())
     record = d_customer.groupBy(F.col("customer_tk").alias("_cu")).agg(
         F.count(F.lit(1)).alias("_rows"), F.first("customer_id").alias("_id"), F.first("name").alias("_name"),
         F.first("clinic_tk").alias("_clinic"), F.first("active").alias("_active"))

@@ -454,7 +454,9 @@ def capped_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def lapsed_client_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers lapsed in the latest lapse period with their customer record."""
     sets = insights.lapsed_customer_sets(lapse_frame(spark, data_dir), 2018, REPORT_AS_OF, 8)
-    return views.lapsed_client_contacts(sets, _read(spark, data_dir, ["d_customer"])["d_customer"])
+    first, last = lapse_bounds(2018, REPORT_AS_OF, 8)
+    return views.lapsed_client_contacts(sets, _read(spark, data_dir, ["d_customer"])["d_customer"],
+                                        last - first + 1)
 
 
 # ---- models ----------------------------------------------------------------------
