@@ -11,11 +11,14 @@ Scale design. Every insight orders a customer's history, and one customer (the
 walk-in cash account) can hold a large share of all lines, so no window here
 runs over raw lines of a customer. Lines are first reduced with partial
 aggregates (combined in each map task before the shuffle) to per-customer
-distinct timestamps or months; a customer has at most one such row per
-calendar day or month, so the per-customer windows are bounded by the calendar,
-not by the data. Results are then joined back to the lines on
-(customer, timestamp) or (customer, month) keys, which spread a large customer
-over many partitions; adaptive execution splits what is still skewed.
+distinct timestamps or months. Orders along a customer's timeline are then
+built in two levels (:func:`customer_prefix`): within one customer-day, and
+across days over at most one row per calendar day; month-level windows run
+over at most one row per calendar month. Every window is therefore bounded by
+the calendar or by one customer-day, not by the customer's share of the data.
+Results are joined back to the lines on (customer, timestamp) or (customer,
+month) keys, which spread a large customer over many partitions; adaptive
+execution splits what is still skewed.
 """
 
 from __future__ import annotations
