@@ -192,3 +192,14 @@ def test_lapse_calendar_labels(spark):
     months = calendars.month_calendar(spark, 2020, dt.date(2021, 3, 15), 18)
     assert months.count() == 24
     assert months.agg(F.min("lookback_first")).first()[0] == 2020 * 12 - 18
+
+
+def test_date_key_bounds_edges(spark):
+    cal = spark.createDataFrame(
+        [(20240101, ts("2024-01-01")), (20240102, ts("2024-01-02")), (20240103, ts("2024-01-03"))],
+        "date_tk int, date_field timestamp_ntz")
+    assert tables.date_key_bounds(cal, "2024-01-02", "2024-01-03") == (20240102, 20240103)
+    # a start later in the day excludes that day's midnight key
+    assert tables.date_key_bounds(cal, "2024-01-01 10:00:00", "2024-01-03") == (20240102, 20240103)
+    assert tables.date_key_bounds(cal, "2025-01-01", "2025-12-31") is None
+    assert tables.date_key_bounds(cal, "2024-01-03", "2024-01-01") is None
