@@ -340,3 +340,19 @@ def new_customers_by_month(directory: DataFrame) -> DataFrame:
         .groupBy("practice_name", "year", "month")
         .agg(F.countDistinct("customer_tk").alias("new_customers"), F.count(F.lit(1)).alias("rows"))
     )
+
+
+def clinic_weekday_load(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Visits and lines per clinic, month and weekday (1 = Monday .. 7 =
+    Sunday), with the share of the clinic-month's visits that had a line on
+    that weekday, for rostering. Non-null clinics with a calendar date only.
+    """
+    lines = dated_lines(tables["f_sales"].where(F.col("clinic_tk").isNotNull()), tables["d_date"],
+                        ["clinic_tk", "visit_id", "invoice_date_tk"])
+    lines = lines.withColumn("weekday", ((F.dayofweek("date_field") + 5) % 7 + 1).cast("int"))
+    per_day = lines.groupBy("clinic_tk", "year", "month", "weekday").agg(
+        F.countDistinct("visit_id").alias("visits"), F.count(F.lit(1)).alias("lines"))
+    per_month = lines.groupBy("clinic_tk", "year", "month").agg(F.countDistinct("visit_id").alias("_mv"))
+    j = per_day.join(per_month, ["clinic_tk", "year", "month"])
+    return j.select("clinic_tk", "year", "month", "weekday", "visits", "lines",
+                    F.when(F.col("_mv") > 0, F.col("visits") / F.col("_mv")).cast("double").alias("visit_share"))

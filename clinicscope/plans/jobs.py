@@ -477,3 +477,8 @@ def lapse_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def visit_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly visits per clinic for the thirteen weeks after the reporting date."""
     return models.visit_demand_forecast(_read(spark, data_dir, MODEL_INPUTS), REPORT_AS_OF, 13)[0]
+
+
+def clinic_weekday_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits and lines per clinic, month and weekday, for rostering."""
+    return reports.clinic_weekday_load(_read(spark, data_dir, ["f_sales", "d_date"]))
