@@ -22,7 +22,7 @@ BATCH_JOBS = [
     "account_running_balance", "journal_source_summary", "sales_vs_ledger_revenue", "orphan_dimension_keys",
     "dimension_key_conflicts", "sales_deduplicated", "sales_line_validation", "practice_mismatch_sales",
     "dropped_by_detail", "approx_distinct_customers_by_month", "approx_sale_quantiles_by_product",
-    "approx_top_products", "customer_rfm_scores",
+    "approx_top_products", "customer_rfm_scores", "clinic_weekday_load", "sales_in_date_range",
 ]
 
 
