@@ -12,7 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicscope.llm import line_runs, quality_rules, secrets, shards, source_mix, token_lengths
+from clinicscope.llm import (
+    decontamination, language_model, line_runs, near_duplicates, quality_rules, repeated_passages, secrets, shards, source_mix,
+    token_lengths,
+)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,3 +64,27 @@ def repeated_line_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of each document, how many go because an earlier document has the same run, and a digest of the rest."""
     kept = line_runs.remove_repeated_runs(read_documents(spark, folder).select("doc_id", "text"))
     return kept.select("doc_id", "lines.*", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates (85% of five-word shingles in common); the smallest id stays."""
+    found = near_duplicates.near_duplicates(read_documents(spark, folder), percent=85)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document, how many go because an earlier document has the same 50 words, and a digest of the rest."""
+    kept = repeated_passages.remove_repeated_passages(read_documents(spark, folder))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_words", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each benchmark item found in a document."""
+    found = decontamination.find_items(read_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.select("doc_id", F.inline("found_items")).withColumnRenamed("item", "item_id")
+
+
+def language_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of each document under a model of the documents labelled good, and whether it stays."""
+    trusted = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1 and toxic = 0")
+    return language_model.judge_perplexity(read_documents(spark, folder), trusted)
