@@ -33,7 +33,7 @@ def _windows(b: Block, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     """First word, hash and anchor of every window."""
     runs = RunHasher(b.word_hashes())
     at = b.windows(length)
-    short = length // 2
+    short = max(1, length // 6)
     first = np.arange(len(b.row) - short + 1) if len(b.row) >= short else np.zeros(0, np.int64)
     least, width, span = runs(first, first + short), 1, length - short + 1
     while width * 2 <= span:  # smallest hash among 1, 2, 4, ... neighbouring runs
@@ -103,19 +103,16 @@ def _without(length: int):
     return without
 
 
-def _in_several(rows: DataFrame, value: str) -> DataFrame:
-    """The values that several documents have, with the smallest id."""
-    return rows.groupBy(value).agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select(value, "first")
-
-
 def remove_repeated_passages(docs: DataFrame, length: int = 50, text: str = "text", id_column: str = "doc_id") -> DataFrame:
     """One row per document: its id, ``n_words``, ``n_removed`` and ``kept_words``,
     the remaining words joined by single spaces."""
     body = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text}`").alias("text"))
     anchors = body.select("id", F.explode(_anchors(length)("text")).alias("anchor"))
-    shared = anchors.join(_in_several(anchors, "anchor"), "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
+    in_several = anchors.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    shared = anchors.join(in_several.select("anchor"), "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
     # both joins of the texts are left joins by id, so that Spark moves the texts once
     windows = body.join(shared, "id", "left").select("id", F.explode(_shared_windows(length)("text", "anchors")).alias("window"))
-    gone = windows.join(_in_several(windows, "window"), "window").where("id > first").groupBy("id").agg(F.collect_set("window").alias("gone"))
+    first = windows.groupBy("window").agg(F.min("id").alias("first"))
+    gone = windows.join(first, "window").where("id > first").groupBy("id").agg(F.collect_set("window").alias("gone"))
     return body.join(gone, "id", "left").select("id", _without(length)("text", "gone").alias("r")).select(
         F.col("id").alias(id_column), "r.*")
