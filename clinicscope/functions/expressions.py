@@ -72,21 +72,28 @@ def to_timestamp_bound(value) -> Column:
     Text is parsed on the driver so a malformed bound fails immediately.
     """
     if isinstance(value, dt.datetime):
-        parsed = value.replace(tzinfo=None)
+        parsed = _without_zone(value)
     elif isinstance(value, dt.date):
         parsed = dt.datetime(value.year, value.month, value.day)
     elif isinstance(value, str):
-        text = value.strip()
-        try:
-            parsed = dt.datetime.fromisoformat(text)
-        except ValueError as exc:
-            raise ValueError(f"malformed date bound {value!r}") from exc
-        parsed = parsed.replace(tzinfo=None)
+        parsed = _parse(value)
     else:
         raise ValueError(f"unsupported date bound {value!r}")
     return F.lit(parsed).cast("timestamp_ntz")
 
 
+def _without_zone(value: dt.datetime) -> dt.datetime:
+    """The time in UTC when an offset is given; otherwise as it stands."""
+    return value.astimezone(dt.timezone.utc).replace(tzinfo=None) if value.tzinfo else value
+
+
+def _parse(text: str) -> dt.datetime:
+    try:
+        return _without_zone(dt.datetime.fromisoformat(text.strip()))
+    except ValueError as exc:
+        raise ValueError(f"malformed date {text!r}") from exc
+
+
 def as_date(value) -> dt.date:
     """Driver-side parameter: a date from a date, datetime or ISO text."""
     if isinstance(value, dt.datetime):
@@ -94,7 +101,7 @@ def as_date(value) -> dt.date:
     if isinstance(value, dt.date):
         return value
     if isinstance(value, str):
-        return dt.date.fromisoformat(value.strip()[:10])
+        return _parse(value).date()
     raise ValueError(f"unsupported date {value!r}")
 
 

@@ -1,16 +1,5 @@
 -- Returning customers, their lines and sales per month.
-WITH sd AS (SELECT f.visit_id, f.sale_id, f.clinic_tk, cu.customer_tk, cu.customer_id, cu.active,
-         an.patient_id, hp.practice_name, cl.clinic_name, st.user_name, prod.product_name,
-         f.unit_cost, f.fixed_cost, f.unit_sale, f.fixed_sale, cal.date_tk, cal.date_field,
-         cal.month, cal.year, st.clinician
-  FROM f_sales AS f
-  JOIN d_patient AS an ON f.patient_tk = an.patient_tk
-  JOIN d_date AS cal ON f.invoice_date_tk = cal.date_tk
-  JOIN d_product AS prod ON f.product_tk = prod.product_tk
-  JOIN d_clinic AS cl ON f.clinic_tk = cl.clinic_tk
-  JOIN d_practice AS hp ON cl.practice_tk = hp.practice_tk
-  JOIN d_customer AS cu ON f.customer_tk = cu.customer_tk
-  JOIN d_user AS st ON f.user_tk = st.user_tk),
+WITH sd AS (SELECT * FROM sales_detail),
 x AS (
   SELECT *, year(date_field) * 12 + month(date_field) - 1 AS m FROM sd
   WHERE customer_tk IS NOT NULL AND date_field IS NOT NULL

@@ -1,16 +1,5 @@
 -- Consult episodes: a new episode at the first consult and after every gap over 14 days.
-WITH e AS (SELECT f.*,
-         pr.practice_name, cl.clinic_name, cu.customer_id, cu.name,
-         cal.date_field AS invoice_date,
-         CAST(f.unit_cost + f.fixed_cost AS DECIMAL(13,2)) AS total_cost,
-         CAST(f.unit_sale + f.fixed_sale AS DECIMAL(13,2)) AS total_sale,
-         cal.year, cal.month, cal.month_desc, cal.month_short_desc, prod.product_name
-  FROM f_sales AS f
-  LEFT JOIN d_date AS cal ON f.invoice_date_tk = cal.date_tk
-  LEFT JOIN d_product AS prod ON f.product_tk = prod.product_tk
-  LEFT JOIN d_customer AS cu ON f.customer_tk = cu.customer_tk
-  LEFT JOIN d_clinic AS cl ON f.clinic_tk = cl.clinic_tk
-  LEFT JOIN d_practice AS pr ON f.practice_tk = pr.practice_tk),
+WITH e AS (SELECT * FROM enriched_sales),
 gaps AS (
   SELECT sale_id, customer_tk, invoice_date,
          CAST(row_number() OVER (PARTITION BY customer_tk ORDER BY invoice_date, sale_id NULLS LAST) AS INT) AS seq,

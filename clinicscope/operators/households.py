@@ -11,8 +11,7 @@ neighbours, then the label of its label. Labels only decrease, and pointer
 jumping halves path lengths, so the number of rounds grows with the logarithm
 of the component diameter. Each round is a distributed join and aggregate; the
 driver only reads one count per round to detect convergence. Lineage is cut
-with a reliable checkpoint every few rounds, so a lost executor recomputes at
-most those rounds.
+with a reliable checkpoint every round, so a lost executor recomputes at most one.
 """
 
 from __future__ import annotations
@@ -34,8 +33,7 @@ def customer_links(sales: DataFrame) -> DataFrame:
     return both.distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64,
-                         checkpoint_every: int = 1) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node (column ``node``) with the smallest node of its component.
 
     ``edges`` holds both directions of every undirected edge (src, dst).
@@ -43,7 +41,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     ensure_checkpoint_dir(nodes.sparkSession)
     labels = nodes.select("node", F.col("node").alias("label"))
     edges = edges.select("src", "dst")
-    for i in range(max_rounds):
+    while True:  # labels only decrease, so the rounds end
         # smallest label among the node and its neighbours
         src_labels = labels.select(F.col("node").alias("src"), F.col("label").alias("_l"))
         via = edges.join(src_labels, "src").select(F.col("dst").alias("node"), F.col("_l").alias("label"))
@@ -52,22 +50,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         hop = cand.select(F.col("node").alias("_hn"), F.col("label").alias("_hl"))
         jump = cand.join(hop, cand.label == hop._hn, "left").select(
             "node", F.least("label", F.coalesce("_hl", "label")).alias("label"))
-        if (i + 1) % checkpoint_every == 0:
-            jump = jump.checkpoint()
+        jump = jump.checkpoint()
         old = labels.select(F.col("node").alias("_on"), F.col("label").alias("_ol"))
         changed = jump.join(old, jump.node == old._on).where(F.col("label") != F.col("_ol")).limit(1).count()
         labels = jump
         if changed == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
-def household_components(sales: DataFrame, max_rounds: int = 64) -> DataFrame:
+def household_components(sales: DataFrame) -> DataFrame:
     """One row per customer with an animal line: household id (smallest
     customer of its group) and household size."""
     nodes = (sales.where(F.col("customer_tk").isNotNull() & F.col("patient_tk").isNotNull())
              .select(F.col("customer_tk").alias("node")).distinct())
-    labels = connected_components(nodes, customer_links(sales), max_rounds)
+    labels = connected_components(nodes, customer_links(sales))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("household_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("customer_tk"), F.col("label").alias("household_id"), "household_size")

@@ -119,8 +119,8 @@ def lapse_risk(tables: Mapping[str, DataFrame], as_of, months: int = 12, seed: i
 
     The model learns from the same question asked ``months`` earlier, whose
     answer is known by ``as_of``: features at that cutoff, label from the
-    following ``months``. One customer in five (by key hash) is held out to
-    measure the area under the ROC curve. Returns (scores, held-out AUC, or
+    following ``months``. To measure the area under the ROC curve, a second model
+    leaves out one customer in five (by key hash); the scores come from all. Returns (scores, held-out AUC, or
     None when ``evaluate`` is off).
     """
     as_of_d = as_date(as_of)
@@ -137,9 +137,9 @@ def lapse_risk(tables: Mapping[str, DataFrame], as_of, months: int = 12, seed: i
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="_features", labelCol="label", maxIter=100, regParam=0.01),
     ])
-    model = pipeline.fit(train.where(~held_out))
     auc = (BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
-        model.transform(train.where(held_out))) if evaluate else None)
+        pipeline.fit(train.where(~held_out)).transform(train.where(held_out))) if evaluate else None)
+    model = pipeline.fit(train)
     now = _model_inputs(customer_features(tables, as_of_d)).where(F.col("visits_12m") > 0)
     scored = model.transform(now)
     out = scored.select("customer_tk", "recency_days", "tenure_days", "visits_12m", "sale_12m",
@@ -156,11 +156,12 @@ def weekly_visits(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _forecast(weekly: DataFrame, origin: dt.date, horizon: int, level_weeks: int,
-              shrink_weeks: float = 52.0) -> DataFrame:
+              loaded_until: dt.date, shrink_weeks: float = 52.0) -> DataFrame:
     """Forecast of each clinic's weekly visits for ``horizon`` weeks from the
     week containing ``origin``, from history before that week.
 
-    forecast = recent level (mean of the last ``level_weeks`` weeks) x
+    forecast = recent level (mean of the ``level_weeks`` weeks before
+    ``loaded_until``, the end of the last complete week of data) x
     seasonal index of the month of the year. The index is the clinic's mean
     for that month over its overall mean, shrunk toward 1 with the weight of
     ``shrink_weeks`` weeks of evidence, so a month seen in few years moves the
@@ -174,7 +175,7 @@ def _forecast(weekly: DataFrame, origin: dt.date, horizon: int, level_weeks: int
     overall = history.groupBy("clinic_tk").agg(F.avg("visits").alias("_mean"))
     season = history.groupBy("clinic_tk", moy.alias("_moy")).agg(
         F.sum("visits").alias("_moy_sum"), F.count(F.lit(1)).alias("_moy_n"))
-    level_from = F.lit(start - dt.timedelta(weeks=level_weeks)).cast("timestamp_ntz")
+    level_from = F.lit(dt.datetime.combine(loaded_until, dt.time()) - dt.timedelta(weeks=level_weeks)).cast("timestamp_ntz")
     level = history.where(F.col("week_start") >= level_from).groupBy("clinic_tk").agg(
         (F.sum("visits") / F.lit(level_weeks)).alias("_level"))
     weeks = F.sequence(start_lit, F.lit(start + dt.timedelta(weeks=horizon - 1)).cast("timestamp_ntz"),
@@ -207,12 +208,12 @@ def visit_demand_forecast(tables: Mapping[str, DataFrame], as_of, horizon: int =
         raise ValueError("no dated visits on or before as_of")
     complete_end = newest.date()                          # the newest week may be partial
     weekly = weekly.where(F.col("week_start") < F.lit(newest).cast("timestamp_ntz"))
-    forecast = _forecast(weekly, as_of_d + dt.timedelta(days=7), horizon, level_weeks)
+    forecast = _forecast(weekly, as_of_d + dt.timedelta(days=7), horizon, level_weeks, complete_end)
     test_start = dt.datetime.combine(complete_end - dt.timedelta(weeks=horizon), dt.time())
     test_end = dt.datetime.combine(complete_end, dt.time())
     actual = weekly.where((F.col("week_start") >= F.lit(test_start).cast("timestamp_ntz"))
                           & (F.col("week_start") < F.lit(test_end).cast("timestamp_ntz")))
-    back = _forecast(weekly, test_start.date(), horizon, level_weeks)
+    back = _forecast(weekly, test_start.date(), horizon, level_weeks, test_start.date())
     # the baseline: each clinic's mean weekly visits over its history, weeks without visits included
     history = weekly.where(F.col("week_start") < F.lit(test_start).cast("timestamp_ntz")).groupBy("clinic_tk").agg(
         (F.sum("visits") / (F.datediff(F.lit(test_start).cast("date"), F.min("week_start").cast("date")) / 7))

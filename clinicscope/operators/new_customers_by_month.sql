@@ -1,13 +1,3 @@
 -- Customers created per practice name and month, from the customer directory.
-WITH kept AS (
-  SELECT * FROM d_customer WHERE active = 1 AND created_tk IS NOT NULL
-),
-dir AS (
-  SELECT k.customer_tk, cal.year, cal.month, pr.practice_name
-  FROM kept AS k
-  LEFT JOIN d_clinic AS cl ON k.clinic_tk = cl.clinic_tk
-  LEFT JOIN d_practice AS pr ON k.practice_tk = pr.practice_tk
-  LEFT JOIN d_date AS cal ON k.created_tk = cal.date_tk
-)
 SELECT practice_name, year, month, count(DISTINCT customer_tk) AS new_customers, count(*) AS rows
-FROM dir WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY ALL
+FROM customer_directory WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY ALL

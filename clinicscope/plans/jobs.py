@@ -28,7 +28,7 @@ from clinicscope.operators import (
 from clinicscope.operators import tables as tbl
 from clinicscope.plans import refresh as refresh_plan
 from clinicscope.operators.calendars import lapse_bounds
-from clinicscope.session import new_work_dir
+from clinicscope.session import checkpoint_root
 from clinicscope.sources.warehouse import read_ledger, read_tables
 
 # Pinned reporting date of the scheduled reports.
@@ -425,12 +425,13 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- whole runs ------------------------------------------------------------------
 
-def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole refresh into a new folder under the shared checkpoint root;
-    returns the size summary of the eight written datasets."""
+def nightly_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: int | None = None) -> DataFrame:
+    """The whole refresh under ``out_dir`` (by default ``nightly-refresh`` in the
+    shared checkpoint root); returns the size summary of the eight written
+    datasets. Started again after a stop, it goes on where it stopped."""
     t = _read(spark, data_dir, DETAIL_INPUTS)
-    return refresh_plan.refresh(spark, t, ledgers(spark, data_dir), new_work_dir(spark, "nightly-refresh"),
-                                REPORT_AS_OF)
+    return refresh_plan.refresh(spark, t, ledgers(spark, data_dir),
+                                out_dir or f"{checkpoint_root(spark)}/nightly-refresh", REPORT_AS_OF, limit)
 
 
 def capped_extract(spark: SparkSession, data_dir: str) -> DataFrame:

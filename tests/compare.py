@@ -4,22 +4,37 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import tempfile
 from collections import Counter
 from decimal import Decimal
 
 import duckdb
 
+from clinicscope.plans import jobs
+
 TABLES = [
     "f_sales", "d_customer", "d_patient", "d_date", "d_practice", "d_clinic", "d_product",
     "d_user", "journals_a", "journals_b",
 ]
 
 
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+# extracts that the SQL of derived jobs reads as tables; test_extracts.py checks them on hand-worked rows
+EXTRACTS = ["enriched_sales", "sales_detail", "customer_directory"]
+_written: dict[str, str] = {}
+
+
+def duck(data_dir: str, spark=None, sql: str = "") -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    for name in EXTRACTS:
+        if name in sql:
+            path = _written.get(f"{data_dir}/{name}")
+            if path is None:
+                path = _written[f"{data_dir}/{name}"] = f"{tempfile.mkdtemp(prefix='extract-')}/{name}"
+                getattr(jobs, name)(spark, data_dir).write.parquet(path)
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/*.parquet')")
     return con
 
 

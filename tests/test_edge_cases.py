@@ -203,3 +203,12 @@ def test_date_key_bounds_edges(spark):
     assert tables.date_key_bounds(cal, "2024-01-01 10:00:00", "2024-01-03") == (20240102, 20240103)
     assert tables.date_key_bounds(cal, "2025-01-01", "2025-12-31") is None
     assert tables.date_key_bounds(cal, "2024-01-03", "2024-01-01") is None
+
+
+def test_malformed_dates_are_refused():
+    from clinicscope.functions.expressions import as_date
+
+    assert str(as_date(" 2024-01-05 23:30:00-02:00 ")) == "2024-01-06"
+    for bad in ("2024-01-05x", "2024-01-05 25:00", "2024-13-01"):
+        with pytest.raises(ValueError):
+            as_date(bad)

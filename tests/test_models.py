@@ -39,3 +39,13 @@ def test_forecast_beats_the_historical_mean(spark, data_root):
     assert forecast.select("week_start").distinct().count() == 13
     assert forecast.where(F.col("forecast_visits") < 0).count() == 0
     assert wape < baseline
+
+
+def test_forecast_level_doesnt_depend_on_how_late_it_is_asked_for(spark, data_root):
+    tables = read_tables(spark, f"{data_root}/sf0.01", ["f_sales", "d_date"])
+
+    def level(as_of):
+        forecast = models.visit_demand_forecast(tables, as_of, horizon=52)[0]
+        return forecast.agg(F.sum("forecast_visits")).first()[0]
+
+    assert abs(level("2026-12-12") / level("2026-10-31") - 1) < 0.03

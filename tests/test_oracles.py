@@ -16,4 +16,5 @@ NAMES = sorted(n for n in oracles.sql_files() if hasattr(jobs, n))
 def test_job_matches_sql(spark, data_root, name, folder):
     data_dir = f"{data_root}/{folder}"
     got = getattr(jobs, name)(spark, data_dir)
-    assert_same(got, duck(data_dir), oracles.sql_text(name), f"{name}@{folder}")
+    sql = oracles.sql_text(name)
+    assert_same(got, duck(data_dir, spark, sql), sql, f"{name}@{folder}")

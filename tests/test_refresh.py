@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinicscope.plans import jobs
-from clinicscope.plans.refresh import DATASETS, refresh
+from clinicscope.plans.refresh import DATASETS, refresh, run_folder
 from clinicscope.sources.warehouse import read_ledger, read_tables
 
 from compare import rows_of
@@ -36,6 +36,7 @@ def test_refresh_restart_after_stop(spark, data_root):
     tables, ledgers = _inputs(spark, data_dir)
     clean = tempfile.mkdtemp(prefix="refresh-clean-")
     refresh(spark, tables, ledgers, clean, AS_OF, limit=500)
+    clean = run_folder(tables, ledgers, clean, AS_OF, 500)
 
     # a ledger whose read fails at run time stops the run after the extracts
     broken = ledgers[0].withColumn("journal_number", F.col("journal_id").cast("bigint"))
@@ -43,6 +44,7 @@ def test_refresh_restart_after_stop(spark, data_root):
     with pytest.raises(Exception):
         refresh(spark, tables, [broken, ledgers[1]], resumed, AS_OF, limit=500)
     refresh(spark, tables, ledgers, resumed, AS_OF, limit=500)
+    resumed = run_folder(tables, ledgers, resumed, AS_OF, 500)
     for name in DATASETS:
         a = spark.read.parquet(f"{clean}/{name}")
         b = spark.read.parquet(f"{resumed}/{name}")
@@ -61,11 +63,27 @@ def test_refresh_uncapped_outputs_are_identical_after_restart(spark, data_root):
     tables, ledgers = _inputs(spark, data_dir)
     clean = tempfile.mkdtemp(prefix="refresh-clean-")
     refresh(spark, tables, ledgers, clean, AS_OF)
+    clean = run_folder(tables, ledgers, clean, AS_OF)
     resumed = tempfile.mkdtemp(prefix="refresh-resumed-")
     # leave a half-written dataset behind: files without a commit marker
+    out, resumed = resumed, run_folder(tables, ledgers, resumed, AS_OF)
     spark.range(3).write.parquet(f"{resumed}/lapsed_clients/_temporary/0")
-    refresh(spark, tables, ledgers, resumed, AS_OF)
+    refresh(spark, tables, ledgers, out, AS_OF)
     for name in DATASETS:
         a = spark.read.parquet(f"{clean}/{name}")
         b = spark.read.parquet(f"{resumed}/{name}")
         assert rows_of(a.collect()) == rows_of(b.collect()), name
+
+
+def test_other_runs_under_one_root_give_their_own_results(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    out = tempfile.mkdtemp(prefix="refresh-runs-")
+
+    def sizes(as_of, limit=None):
+        tables, ledgers = _inputs(spark, data_dir)
+        return {r.dataset: r.n_rows for r in refresh(spark, tables, ledgers, out, as_of, limit).collect()}
+
+    capped, full, earlier = sizes(AS_OF, 100), sizes(AS_OF), sizes("2022-11-15")
+    assert capped["enriched_sales"] == 100 < full["enriched_sales"] == earlier["enriched_sales"]
+    assert earlier["lapsed_clients"] < full["lapsed_clients"]
+    assert sizes(AS_OF) == full
