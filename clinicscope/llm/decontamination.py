@@ -30,7 +30,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 
 from clinicscope.llm.words import blocks, mix
 
-WALKS, STEPS, SAMPLED, STRIDE = 6, 14, 8, 2
+WALKS, STEPS, SAMPLED, STRIDE = 4, 14, 8, 2
 MIN_ITEM_WORDS = 8
 SLICE_WORDS = 1 << 20
 _rng = np.random.default_rng(77)
