@@ -11,7 +11,7 @@ neighbours, then the label of its label. Labels only decrease, and pointer
 jumping halves path lengths, so the number of rounds grows with the logarithm
 of the component diameter. Each round is a distributed join and aggregate; the
 driver only reads one count per round to detect convergence. Lineage is cut
-with a reliable checkpoint every round, so a lost executor recomputes at most one.
+by writing the labels to shared storage every round, so a lost executor recomputes at most one.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicscope.session import ensure_checkpoint_dir
+from clinicscope.session import stored
 
 
 def customer_links(sales: DataFrame) -> DataFrame:
@@ -38,23 +38,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``edges`` holds both directions of every undirected edge (src, dst).
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
     labels = nodes.select("node", F.col("node").alias("label"))
     edges = edges.select("src", "dst")
     while True:  # labels only decrease, so the rounds end
         # smallest label among the node and its neighbours
-        src_labels = labels.select(F.col("node").alias("src"), F.col("label").alias("_l"))
-        via = edges.join(src_labels, "src").select(F.col("dst").alias("node"), F.col("_l").alias("label"))
-        cand = labels.unionByName(via).groupBy("node").agg(F.min("label").alias("label"))
+        own = labels.select("node", "label", F.col("label").alias("before"))
+        via = labels.join(edges, F.col("node") == F.col("src")).select(
+            F.col("dst").alias("node"), "label", F.lit(None).alias("before"))
+        near = own.unionByName(via).groupBy("node").agg(F.min("label").alias("label"), F.min("before").alias("before"))
         # pointer jumping: adopt the label of the label
-        hop = cand.select(F.col("node").alias("_hn"), F.col("label").alias("_hl"))
-        jump = cand.join(hop, cand.label == hop._hn, "left").select(
-            "node", F.least("label", F.coalesce("_hl", "label")).alias("label"))
-        jump = jump.checkpoint()
-        old = labels.select(F.col("node").alias("_on"), F.col("label").alias("_ol"))
-        changed = jump.join(old, jump.node == old._on).where(F.col("label") != F.col("_ol")).limit(1).count()
-        labels = jump
-        if changed == 0:
+        hop = labels.select(F.col("node").alias("_node"), F.col("label").alias("_label"))
+        near = stored(near.join(hop, F.col("label") == F.col("_node"), "left").select(
+            "node", F.least("label", F.coalesce("_label", "label")).alias("label"), "before"), "components")
+        labels = near.select("node", "label")
+        if near.where("label != before").isEmpty():
             return labels
 
 

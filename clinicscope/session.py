@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Adaptive execution re-plans joins at run time
 # (broadcast when a side turns out small, split skewed partitions of a
@@ -84,3 +84,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(frame: DataFrame, purpose: str = "table") -> DataFrame:
+    """The same rows, written to the shared work folder and read back.
+
+    Cuts the lineage as ``DataFrame.checkpoint`` does, but computes the rows once
+    instead of twice, and tells the planner their size.
+    """
+    folder = new_work_dir(frame.sparkSession, purpose)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
