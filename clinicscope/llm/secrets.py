@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinicscope.session import ensure_checkpoint_dir
+from clinicscope.session import stored
 
 # kind: pattern, group to measure, its least length. A shorter match is dropped,
 # and the search goes on behind it.
@@ -105,18 +105,17 @@ def find_secrets(docs: DataFrame, text: str = "text", id_column: str = "doc_id")
     kind, end, value, in text order). ``base`` has what the patterns find, and
     ``spans`` also the tokens that pass the randomness tests.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     base = F.array_sort(F.concat(*[find_spans(body, kind, *how) for kind, how in PATTERNS.items()]))
     found = docs.select(F.col(f"`{id_column}`"), base.alias("base"), find_spans(body, "random", TOKEN).alias("tokens"))
     new = F.filter("tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
     tested = F.transform(new, lambda t: F.struct(t.alias("span"), randomness(t["value"]).alias("test")))
     # written once: only ids and spans are kept of the text
-    found = found.select(f"`{id_column}`", "base", tested.alias("tokens")).select(
+    found = stored(found.select(f"`{id_column}`", "base", tested.alias("tokens")).select(
         f"`{id_column}`", "base", F.transform("tokens", lambda t: F.struct(
             t["span"].alias("span"), t["test"]["alphabet"].alias("alphabet"),
             F.floor(F.log2(F.length(t["span"]["value"]))).cast("int").alias("length_class"),
-            F.least(F.lit(200), F.floor(-10 * F.log10(F.greatest(t["test"]["p"], F.lit(1e-30))))).cast("int").alias("step"))).alias("tokens")).checkpoint()
+            F.least(F.lit(200), F.floor(-10 * F.log10(F.greatest(t["test"]["p"], F.lit(1e-30))))).cast("int").alias("step"))).alias("tokens")), "tokens")
     limits = rejection_limits(found.select(F.inline("tokens")))
     # at most three alphabets and 31 length classes
     limits = limits.agg(F.map_from_entries(F.collect_list(F.struct(F.struct("alphabet", "length_class"), "limit"))).alias("limits"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinicscope.session import ensure_checkpoint_dir
+from clinicscope.session import stored
 
 DIGITS = 3  # hexadecimal digits by which a round narrows a range
 
@@ -67,11 +67,10 @@ def shard_documents(docs: DataFrame, shards: int = 16, tolerance: float = 0.01,
     Shard sizes are within about twice ``tolerance`` of each other, unless one
     document is larger than that. A column named ``output`` is replaced.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != output]).alias("doc"),
                        _key(F.col(f"`{text}`"), F.col(f"`{id_column}`")).alias("key"),
                        (F.coalesce(F.octet_length(F.col(f"`{text}`")), F.lit(0)) + 1).cast("long").alias("size"))
-    keys = rows.select("key", "size").checkpoint()
+    keys = stored(rows.select("key", "size"), "keys")
     borders = find_borders(keys, shards, tolerance)
     shard = F.lit(0)
     for border in borders:

@@ -32,6 +32,7 @@ from pyspark.sql.types import StringType
 
 from clinicscope.llm.words import blocks
 from clinicscope.operators.customers import global_rank
+from clinicscope.session import stored
 
 BLOCK_WORDS = 64
 SHARD_WORDS = 1 << 20
@@ -47,7 +48,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
     """Adds ``target`` to a table of (source, source_size), one row per source."""
     ranked = global_rank(sizes, [F.col("source").asc_nulls_last()], "rank")
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), ((F.col("rank") - 1) % len(weights) + 1).cast("int"))
-    ranked = ranked.withColumn("weight", weight).withColumn("most", F.col("source_size") * float(max_passes)).checkpoint()
+    ranked = stored(ranked.withColumn("weight", weight).withColumn("most", F.col("source_size") * float(max_passes)), "sources")
     level, full = 0.0, -1
     while True:
         # the level is what a source of weight 1 gets; sources that it fills stop there
@@ -60,7 +61,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
             break
         full, level = r["full"], r["left"] / r["weights"]
     target = F.least("most", F.col("weight") * level) if r["full"] < r["n"] else F.col("most")
-    return ranked.select("source", "source_size", "rank", target.alias("target")).checkpoint()
+    return stored(ranked.select("source", "source_size", "rank", target.alias("target")), "targets")
 
 
 def apportion(parties: DataFrame, seats: int, size: str = "target", order: str = "rank") -> DataFrame:
@@ -103,7 +104,7 @@ def mix_sources(docs: DataFrame, size: Column, weights: Sequence[float] = (5, 2,
                        F.xxhash64(F.lit(seed), F.col(f"`{id_column}`")).alias("draw"))
     sources = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, max_passes)
     seats = math.floor((sources.agg(F.sum("target")).first()[0] or 0) / BLOCK_WORDS + 0.5)
-    sources = apportion(sources, seats).withColumnRenamed("source", "of").checkpoint()
+    sources = stored(apportion(sources, seats).withColumnRenamed("source", "of"), "seats")
 
     shard = F.pmod(F.xxhash64(F.lit(seed + 1), "draw"), 1 + F.floor(F.col("source_size") / SHARD_WORDS)).alias("shard")
     dealt = rows.join(sources, F.col("source").eqNullSafe(F.col("of"))).select(*rows.columns, *sources.columns, shard)

@@ -65,7 +65,7 @@ def length_histogram(docs: DataFrame, length: Column) -> DataFrame:
     """
     counts = docs.select(length.alias("tokens")).groupBy("tokens").agg(F.count("*").alias("n_docs"))
     # written once: encoding is the costly part, and the sums read it three times
-    counts = counts.withColumn("range", F.floor(F.col("tokens") / RANGE)).checkpoint()
+    counts = stored(counts.withColumn("range", F.floor(F.col("tokens") / RANGE)), "lengths")
     # running sums in two levels, so that no task holds all lengths
     sums = [F.sum("n_docs").alias("docs"), F.sum(F.col("n_docs") * F.col("tokens")).alias("all_tokens")]
     longer = Window.orderBy(F.col("of_range").desc()).rowsBetween(Window.unboundedPreceding, -1)
