@@ -205,7 +205,7 @@ def vaccination_reminders_due(tables: Mapping[str, DataFrame], as_of, keyword: s
     lines = dated_lines(tables["f_sales"].where(F.col("patient_tk").isNotNull()), tables["d_date"],
                         ["patient_tk", "customer_tk", "product_tk", "invoice_date_tk"])
     lines = lines.where(F.col("date_field") <= as_of_ts).join(
-        F.broadcast(vacc.distinct()), F.col("product_tk") == F.col("_pr"), "left_semi")
+        vacc.distinct(), F.col("product_tk") == F.col("_pr"), "left_semi")
     # latest date first, then the smallest non-null customer on that date
     last = lines.groupBy("patient_tk").agg(
         F.max(F.struct(F.col("date_field"),

@@ -290,7 +290,7 @@ def product_pairs_in_visits(tables: Mapping[str, DataFrame], min_visits: int = 5
     )
     freq = baskets.groupBy("product_tk").agg(F.count(F.lit(1)).alias("visits")).where(
         F.col("visits") >= min_visits)
-    kept = baskets.join(F.broadcast(freq.select("product_tk")), "product_tk", "left_semi")
+    kept = baskets.join(freq.select("product_tk"), "product_tk", "left_semi")
     a = kept.select("visit_id", F.col("product_tk").alias("product_a"))
     b = kept.select("visit_id", F.col("product_tk").alias("product_b"))
     pairs = (
