@@ -1,49 +1,61 @@
 """Removal of line runs that repeat across documents.
 
-Each document is a sequence of lines. A run of ``min_lines`` lines or more that
-an earlier document (one with a smaller id) has too is deleted from the later one.
+Each document is a sequence of lines, and documents follow one another by id. A
+run is ``min_lines`` consecutive lines, or fewer that have ``min_chars`` characters
+together, so a lone licence line counts and a lone bracket doesn't. A run that an
+earlier document has too is deleted from the later one.
 
-Runs are found by prefix doubling. Every position gets a name for the line that
-starts there; from names for 1, 2, 4, ... lines follow those for twice as many,
-by naming pairs. Positions with one name for ``min_lines`` lines are neighbours
-in the suffix array of all line sequences: an interval whose longest common
-prefix is at least that long. Longer repeated runs are unions of such windows,
-so naming stops at this depth. Each interval only needs its earliest document,
-which partial aggregation finds however often a run occurs.
+1. Only lines that occur twice or more can be part of a repeated run. Counting line
+   hashes finds them, so all that follows sees only this part of the text.
+2. Runs are named by the hashes of their lines. Longer repeated runs are unions of
+   these, and so are runs whose first and last lines both belong to shorter runs
+   that cover them; neither needs a name.
+3. Partial aggregation finds the earliest document of each name, however often it occurs.
 
 Everything runs on DataFrame functions. Null texts have no lines and an empty text
-has one. Runs repeated inside one document only stay. Names are 64-bit hashes.
+has one. Runs repeated inside one document only stay. Names are 64-bit hashes. Blanks around a line don't count as characters.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def window_names(lines: Column, length: int) -> Column:
-    """Names of all runs of ``length`` lines, in order of their first line."""
-    def pair(names: Column, step: int) -> Column:
-        rest = F.greatest(F.size(names) - step, F.lit(0))
-        return F.zip_with(F.slice(names, F.lit(1), rest), F.slice(names, F.lit(step + 1), rest), lambda a, b: F.xxhash64(a, b))
+def repeatable_runs(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    """Runs (id, at, length, name) of consecutive ``lines`` (id, at, name, chars)."""
+    order = Window.partitionBy("id").orderBy("at")
+    ahead = [F.struct("at", "name", "chars")] + [F.lead(F.struct("at", "name", "chars"), k).over(order) for k in range(1, min_lines)]
+    lines = lines.select("id", *[line.alias(f"line{k}") for k, line in enumerate(ahead)])
 
-    names, depth = F.transform(lines, lambda x: F.xxhash64(x)), 1
-    while depth * 2 <= length:
-        names, depth = pair(names, depth), depth * 2
-    return pair(names, length - depth) if depth < length else names
+    def long_enough(first: int, end: int):
+        return sum((F.col(f"line{k}.chars") for k in range(first, end)), F.lit(0)) >= min_chars
 
+    runs = []
+    for n in range(1, min_lines + 1):
+        unbroken = F.col(f"line{n - 1}.at") == F.col("line0.at") + n - 1
+        wanted = unbroken if n == min_lines else unbroken & long_enough(0, n)
+        if n > 1:
+            wanted = wanted & ~(long_enough(0, n - 1) & long_enough(1, n))
+        name = F.xxhash64(*[F.col(f"line{k}.name") for k in range(n)])
+        runs.append(F.when(wanted, F.struct(F.lit(n).alias("length"), name.alias("name"))))
+    return lines.select("id", F.col("line0.at").alias("at"), F.explode(F.array(*runs)).alias("run")).where(
+        "run is not null").select("id", "at", "run.*")
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, text: str = "text", id_column: str = "doc_id",
-                         output: str = "lines") -> DataFrame:
+
+def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 20, text: str = "text",
+                         id_column: str = "doc_id", output: str = "lines") -> DataFrame:
     """``docs`` without repeated runs in ``text``, and with a struct column
     ``output``: ``n_lines`` before and ``n_removed``. A column of that name is replaced.
     """
-    lines = F.split(F.col(f"`{text}`"), "\n")
-    windows = docs.select(F.col(f"`{id_column}`").alias("id"), F.posexplode(window_names(lines, min_lines)).alias("at", "name"))
-    first = windows.groupBy("name").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    later = windows.join(first, "name").where("id > first")
-    covered = later.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_set(
-        F.sequence("at", F.col("at") + min_lines - 1)))).alias("covered"))
+    lines = docs.select(F.col(f"`{id_column}`").alias("id"), F.posexplode(F.split(F.col(f"`{text}`"), "\n")).alias("at", "line"))
+    lines = lines.select("id", "at", F.xxhash64("line").alias("name"), F.length(F.trim("line")).alias("chars"))
+    repeated = lines.groupBy("name").count().where("count > 1")
+    runs = repeatable_runs(lines.join(repeated, "name", "left_semi"), min_lines, min_chars)
+    first = runs.groupBy("name").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    later = runs.join(first, "name").where("id > first")
+    covered = later.select("id", F.explode(F.sequence("at", F.col("at") + F.col("length") - 1)).alias("line")).groupBy(
+        "id").agg(F.collect_set("line").alias("covered"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != output]).alias("doc"))
     own = F.split(F.col(f"doc.`{text}`"), "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(own) - 1), "covered")
