@@ -61,7 +61,7 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_line_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of each document, how many go because an earlier document has the same run, and a digest of the rest."""
+    """Lines of each document, how many go as later copies of a run, and a digest of the rest."""
     kept = line_runs.remove_repeated_runs(read_documents(spark, folder).select("doc_id", "text"))
     return kept.select("doc_id", "lines.*", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
 

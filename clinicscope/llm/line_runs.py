@@ -1,19 +1,21 @@
-"""Removal of line runs that repeat across documents.
+"""Removal of line runs that repeat, in other documents or in the same one.
 
 Each document is a sequence of lines, and documents follow one another by id. A
 run is ``min_lines`` consecutive lines, or fewer that have ``min_chars`` characters
-together, so a lone licence line counts and a lone bracket doesn't. A run that an
-earlier document has too is deleted from the later one.
+together, so a lone licence line counts and a lone bracket doesn't. The first copy
+of a run stays and every later copy is deleted. A copy that overlaps the first one
+isn't a copy of its own: of one line five times over, no run of three is deleted.
+The first copy of every line stays in any case.
 
 1. Only lines that occur twice or more can be part of a repeated run. Counting line
    hashes finds them, so all that follows sees only this part of the text.
 2. Runs are named by the hashes of their lines. Longer repeated runs are unions of
    these, and so are runs whose first and last lines both belong to shorter runs
    that cover them; neither needs a name.
-3. Partial aggregation finds the earliest document of each name, however often it occurs.
+3. Partial aggregation finds the first copy of each name, however often it occurs.
 
 Everything runs on DataFrame functions. Null texts have no lines and an empty text
-has one. Runs repeated inside one document only stay. Names are 64-bit hashes. Blanks around a line don't count as characters.
+has one. Names are 64-bit hashes. Blanks around a line don't count as characters.
 """
 
 from __future__ import annotations
@@ -52,8 +54,8 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 2
     lines = lines.select("id", "at", F.xxhash64("line").alias("name"), F.length(F.trim("line")).alias("chars"))
     repeated = lines.groupBy("name").count().where("count > 1")
     runs = repeatable_runs(lines.join(repeated, "name", "left_semi"), min_lines, min_chars)
-    first = runs.groupBy("name").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    later = runs.join(first, "name").where("id > first")
+    first = runs.groupBy("name").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    later = runs.join(first, "name").where("id > first.id or id = first.id and at >= first.at + length")
     covered = later.select("id", F.explode(F.sequence("at", F.col("at") + F.col("length") - 1)).alias("line")).groupBy(
         "id").agg(F.collect_set("line").alias("covered"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != output]).alias("doc"))

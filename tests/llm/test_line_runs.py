@@ -14,7 +14,7 @@ def plain(docs, min_lines, min_chars):
                 run = tuple(lines[k:k + n])
                 if n == min_lines or sum(len(x.strip(" ")) for x in run) >= min_chars:
                     at = first.setdefault(run, (i, k))
-                    if at[0] < i:
+                    if at[0] < i or at[1] + n <= k:
                         gone[i].update(range(k, k + n))
     return {i: (text if not gone[i] else "\n".join(x for k, x in enumerate(split[i]) if k not in gone[i]), len(gone[i]))
             for i, text, _ in docs}
@@ -41,6 +41,12 @@ def test_a_lone_long_line_goes_and_a_short_one_stays(spark):
     assert removed(spark.createDataFrame(docs, "doc_id long, text string")) == {1: (docs[0][1], 0), 2: ("three\nfour\n}", 1)}
 
 
+def test_copies_inside_one_document(spark):
+    docs = [(1, "a\nb\nc\nx\na\nb\nc\ny"), (2, "z\nz\nz\nz\nz"), (3, "q\n" * 6 + "end")]
+    assert removed(spark.createDataFrame(docs, "doc_id long, text string")) == {
+        1: ("a\nb\nc\nx\ny", 3), 2: (docs[1][1], 0), 3: ("q\nq\nq\nend", 3)}
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert line_runs.remove_repeated_runs(empty).collect() == []
