@@ -1,16 +1,14 @@
 """Benchmark items that occur in documents, also with small edits.
 
-Texts are compared as word sequences with A-Z lower-cased. The CGK embedding walks
-along a sequence and at every step either stays on a word or moves on, decided by
-a random bit of that word. Two sequences that differ by a few edits soon walk in
-step again, so their outputs differ in few places: edit distance becomes Hamming
-distance. Sampling some steps of the walk and hashing their outputs gives keys that
-similar sequences often share.
-
-Every document position gets such a key, for ``WALKS`` independent walks. Items get
-keys at every ``STRIDE``-th word, so an item is found when any stretch of it
-survives. Each hit is confirmed by the exact edit distance between the item and the
-item-sized window around it: at most ``max_edits`` of the item's words.
+Texts are compared as word sequences with A-Z lower-cased. An item counts as found
+where a part of the text differs from it by at most ``max_edits`` of its words.
+
+An item that may have n edits is cut into n + 1 pieces. Each edit touches one piece
+at most, so one piece is unchanged wherever the item occurs: no occurrence is missed.
+With a fifth of the words edited, pieces have three to five words. Hashes of all runs
+of these lengths in a text find the pieces. Where one is found, enough of the item's
+words must be around it, and the exact edit distance between the item and the words
+around it decides.
 
 Items are broadcast in slices of ``SLICE_WORDS`` words. Items of fewer than
 ``MIN_ITEM_WORDS`` words are common phrases and are never reported. Null and empty
@@ -28,30 +26,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from clinicscope.llm.words import blocks, mix
+from clinicscope.llm.words import Block, RunHasher, blocks
 
-WALKS, STEPS, SAMPLED, STRIDE = 4, 14, 8, 2
+PIECE_WORDS = 8  # of longer pieces only the beginning is looked up
 MIN_ITEM_WORDS = 8
 SLICE_WORDS = 1 << 20
-_rng = np.random.default_rng(77)
-_SAMPLES = [set(_rng.choice(STEPS, SAMPLED, replace=False).tolist()) | {STEPS - 1} for _ in range(WALKS)]
 HITS = ArrayType(StructType([StructField("item", LongType()), StructField("first_word", IntegerType()),
                              StructField("edits", IntegerType())]))
 
 
-def walk_keys(words: np.ndarray, walk: int, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of one walk from the given starts, and where each walk ends."""
-    symbols = mix(words + np.uint64(walk * 7919 + 1))
-    at, key = starts.copy(), np.full(len(starts), walk, np.uint64)
-    last = len(words) - 1
-    for step in range(STEPS):
-        here = symbols[np.minimum(at, last)]
-        if step in _SAMPLES[walk]:
-            key = (key ^ here) * np.uint64(0x9E3779B97F4A7C15)
-            key ^= key >> np.uint64(29)
-        end = at
-        at = at + (here >> np.uint64(step) & np.uint64(1)).astype(np.int64)
-    return key, end
+def pieces(n_words: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the ``n`` pieces of an item start and end."""
+    cuts = np.arange(n + 1) * n_words // n
+    return cuts[:-1], np.minimum(cuts[1:], cuts[:-1] + PIECE_WORDS)
 
 
 def fitting_distance(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
@@ -67,10 +54,10 @@ def fitting_distance(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
 
 
 class ItemIndex:
-    """Walk keys of a slice of benchmark items."""
+    """Hashed pieces of a slice of benchmark items."""
 
-    def __init__(self, items: list[tuple[int, str]]):
-        self.items, keys, where = [], [], []
+    def __init__(self, items: list[tuple[int, str]], max_edits: float):
+        self.items, keys, where, lengths = [], [], [], set()
         for b_start in range(0, len(items), 1000):
             part = items[b_start:b_start + 1000]
             i = 0
@@ -79,48 +66,51 @@ class ItemIndex:
                 for k in range(b.n_texts):
                     words = h[b.first[k]:b.first[k + 1]]
                     if len(words) >= MIN_ITEM_WORDS:
-                        for walk in range(WALKS):
-                            starts = np.arange(0, len(words), STRIDE)
-                            key, end = walk_keys(words, walk, starts)
-                            inside = end < len(words)
-                            keys.append(key[inside])
-                            where += [(len(self.items), s) for s in starts[inside].tolist()]
-                        self.items.append((part[i + k][0], words))
+                        most = min(int(max_edits * len(words)), len(words) - 1)
+                        start, end = pieces(len(words), most + 1)
+                        keys.append(RunHasher(words)(start, end))
+                        where += [(len(self.items), s) for s in start.tolist()]
+                        lengths.update((end - start).tolist())
+                        self.items.append((part[i + k][0], words, most))
                 i += b.n_texts
         flat = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
         order = np.argsort(flat, kind="stable")
-        self.keys, self.where = flat[order], np.array(where, np.int64).reshape(-1, 2)[order]
+        self.keys, self.where, self.lengths = flat[order], np.array(where, np.int64).reshape(-1, 2)[order], sorted(lengths)
         self.bits = np.zeros(1 << 22, bool)  # most positions are ruled out by one lookup
         self.bits[self.keys >> np.uint64(42)] = True
 
-    def search(self, texts: pa.Array, max_edits: float) -> list[list[dict]]:
+    def search(self, texts: pa.Array) -> list[list[dict]]:
         found = []
         for b in blocks(texts, lower=True):
             h = b.word_hashes()
             hits: list[dict] = [{} for _ in range(b.n_texts)]
-            for row, item, start in self._candidates(b.row, h):
+            for row, item, start in self._candidates(b, h):
                 first, last = int(b.first[row]), int(b.first[row + 1])
-                number, words = self.items[item]
-                most = int(max_edits * len(words))
+                number, words, most = self.items[item]
                 known = hits[row].get(number)
-                if known and abs(known[0] - (start - first)) <= most:
+                if known and not known[1]:
                     continue
                 low = max(first, start - most)
-                edits, end = fitting_distance(words, h[low:min(last, start + len(words) + most)])
+                window = h[low:min(last, start + len(words) + most)]
+                if np.isin(words, window).sum() < len(words) - most:
+                    continue
+                edits, end = fitting_distance(words, window)
                 if edits <= most and (not known or edits < known[1]):
                     hits[row][number] = (max(0, low + end - len(words) - first), edits)
             found += [[{"item": i, "first_word": p, "edits": e} for i, (p, e) in sorted(x.items())] for x in hits]
         return found
 
-    def _candidates(self, row: np.ndarray, h: np.ndarray) -> list[tuple[int, int, int]]:
+    def _candidates(self, b: Block, h: np.ndarray) -> list[tuple[int, int, int]]:
         """Distinct (text, item, word at which the item would start)."""
-        out = set()
-        for walk in range(WALKS if len(h) and len(self.keys) else 0):
-            key, _ = walk_keys(h, walk, np.arange(len(h)))
-            at = np.flatnonzero(self.bits[key >> np.uint64(42)])
-            low, high = np.searchsorted(self.keys, key[at], "left"), np.searchsorted(self.keys, key[at], "right")
+        out, runs = set(), RunHasher(h)
+        for length in self.lengths:
+            at = b.windows(length)
+            key = runs(at, at + length)
+            likely = self.bits[key >> np.uint64(42)]
+            at, key = at[likely], key[likely]
+            low, high = np.searchsorted(self.keys, key, "left"), np.searchsorted(self.keys, key, "right")
             for p, a, z in zip(at[high > low].tolist(), low[high > low].tolist(), high[high > low].tolist()):
-                out.update((int(row[p]), item, p - start) for item, start in self.where[a:z].tolist())
+                out.update((int(b.row[p]), item, p - start) for item, start in self.where[a:z].tolist())
         return sorted(out)
 
 
@@ -135,10 +125,10 @@ def _slices(items: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[in
     yield part
 
 
-def _searcher(index: Broadcast, max_edits: float):
+def _searcher(index: Broadcast):
     @F.arrow_udf(HITS)
     def search(texts: pa.Array) -> pa.Array:
-        return pa.array(index.value.search(texts, max_edits), pa.list_(pa.struct(
+        return pa.array(index.value.search(texts), pa.list_(pa.struct(
             [("item", pa.int64()), ("first_word", pa.int32()), ("edits", pa.int32())])))
     return search
 
@@ -150,7 +140,7 @@ def find_items(docs: DataFrame, items: DataFrame, max_edits: float = 0.2, text:
     name is replaced."""
     found = None
     for part in _slices(items, item_id, item_text):
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(part))
-        hits = _searcher(index, max_edits)(F.col(f"`{text}`"))
+        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(part, max_edits))
+        hits = _searcher(index)(F.col(f"`{text}`"))
         found = hits if found is None else F.concat(found, hits)
     return docs.withColumn(output, found)

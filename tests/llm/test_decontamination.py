@@ -34,6 +34,21 @@ def test_planted_items_are_found(spark):
     assert not any(found[i] for i in found if i not in truth)
 
 
+def test_no_item_with_a_fifth_of_its_words_edited_is_missed(spark):
+    rng = random.Random(15)
+    words = [f"w{k}" for k in range(3000)]
+    items = [(k, rng.choices(words, k=(8, 10, 12, 15, 16, 20, 35)[k % 7])) for k in range(700)]
+    docs = []
+    for k, item in items:
+        text = list(item)
+        for p in sorted(rng.sample(range(len(item)), len(item) // 5), reverse=True):
+            text[p:p + 1] = rng.choice([[], ["new"], [text[p], "new"]])
+        docs.append((k, " ".join(rng.choices(words, k=rng.randint(0, 40)) + text + rng.choices(words, k=rng.randint(0, 40)))))
+    found = decontamination.find_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(
+        [(k, " ".join(item)) for k, item in items], "item_id long, text string")).collect()
+    assert len(found) == 700 and all([x.item for x in r.found_items] == [r.doc_id] for r in found)
+
+
 def test_distance_is_that_of_the_best_part():
     rng = np.random.default_rng(14)
     for _ in range(200):
