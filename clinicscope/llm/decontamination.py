@@ -11,8 +11,8 @@ words must be around it, and the exact edit distance between the item and the wo
 around it decides.
 
 Items are broadcast in slices of ``SLICE_WORDS`` words. Items of fewer than
-``MIN_ITEM_WORDS`` words are common phrases and are never reported. Null and empty
-texts contain nothing.
+``MIN_EDITED_WORDS`` words count only where all their words stand unchanged: with an
+edit, many common phrases would match them. Null and empty texts contain nothing.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 from clinicscope.llm.words import Block, RunHasher, blocks
 
 PIECE_WORDS = 8  # of longer pieces only the beginning is looked up
-MIN_ITEM_WORDS = 8
+MIN_EDITED_WORDS = 8
 SLICE_WORDS = 1 << 20
 HITS = ArrayType(StructType([StructField("item", LongType()), StructField("first_word", IntegerType()),
                              StructField("edits", IntegerType())]))
@@ -65,8 +65,8 @@ class ItemIndex:
                 h = b.word_hashes()
                 for k in range(b.n_texts):
                     words = h[b.first[k]:b.first[k + 1]]
-                    if len(words) >= MIN_ITEM_WORDS:
-                        most = min(int(max_edits * len(words)), len(words) - 1)
+                    if len(words):
+                        most = min(int(max_edits * len(words)), len(words) - 1) if len(words) >= MIN_EDITED_WORDS else 0
                         start, end = pieces(len(words), most + 1)
                         keys.append(RunHasher(words)(start, end))
                         where += [(len(self.items), s) for s in start.tolist()]

@@ -49,6 +49,16 @@ def test_no_item_with_a_fifth_of_its_words_edited_is_missed(spark):
     assert len(found) == 700 and all([x.item for x in r.found_items] == [r.doc_id] for r in found)
 
 
+def test_short_items_are_found_unchanged_only(spark):
+    items = [(1, "Who wrote Faust"), (2, "Paris"), (3, "a b c d e f g"), (4, ""), (5, "a a")]
+    docs = [(1, "so who wrote\nfaust then"), (2, "who really wrote faust"), (3, "in Paris"), (4, "a b c x e f g"),
+            (5, "x a b c d e f g"), (6, "parish"), (7, "a a a"), (8, "who wrote")]
+    found = decontamination.find_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r.doc_id: [tuple(x) for x in r.found_items] for r in found} == {
+        1: [(1, 1, 0)], 2: [], 3: [(2, 1, 0)], 4: [], 5: [(3, 1, 0)], 6: [], 7: [(5, 0, 0)], 8: []}
+
+
 def test_distance_is_that_of_the_best_part():
     rng = np.random.default_rng(14)
     for _ in range(200):
