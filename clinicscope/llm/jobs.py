@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicscope.llm import (
-    decontamination, language_model, line_runs, near_duplicates, quality_rules, repeated_passages, secrets, shards, source_mix,
+    centroid_clusters, decontamination, language_model, line_runs, near_duplicates, quality_rules, repeated_passages, secrets, shards, source_mix,
     token_lengths,
 )
 
@@ -54,8 +54,11 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Number of secrets by kind, and the positions of all findings."""
     found = secrets.find_secrets(read_documents(spark, folder))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(secrets.PATTERNS)]
+
+    def number_of(kind: int) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long")
+
+    counts = [number_of(kind).alias(f"n_{name}") for kind, name in enumerate(secrets.PATTERNS)]
     return found.select("doc_id", *counts, F.sha2(secrets.spans_text("base"), 256).alias("base_sha256"),
                         secrets.spans_text("spans").alias("spans"))
 
@@ -88,3 +91,10 @@ def language_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of each document under a model of the documents labelled good, and whether it stays."""
     trusted = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1 and toxic = 0")
     return language_model.judge_perplexity(read_documents(spark, folder), trusted)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's cluster of 40, its distance from the centroid, and a digest of the centroid."""
+    found = centroid_clusters.cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
