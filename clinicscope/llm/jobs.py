@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicscope.llm import (
-    centroid_clusters, decontamination, language_model, line_runs, near_duplicates, quality_rules, repeated_passages, secrets, shards, source_mix,
-    token_lengths,
+    centroid_clusters, decontamination, exact_copies, language_model, line_runs, near_duplicates, quality_rules, repeated_passages,
+    secrets, shards, source_mix, token_lengths,
 )
+from clinicscope.session import new_work_dir
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,3 +99,9 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     found = centroid_clusters.cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
     return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
                         F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of equal texts, white space aside; the smallest id stays."""
+    found = exact_copies.equal_texts(spark, f"{folder}/documents.parquet", new_work_dir(spark, "exact-copies"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
