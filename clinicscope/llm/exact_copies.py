@@ -35,8 +35,12 @@ from clinicscope.session import stored
 SPACES = r"[\x20\x09-\x0D]+"
 SLICES = 64
 PLACE = ["file", "row"]
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # each partition has a store of its own; it writes what changed, and reserves no disk in advance
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def one_spaced(text: Column) -> Column:
@@ -74,13 +78,15 @@ def register_arrivals(spark: SparkSession, source: str, folder: str, text: str,
     def keep(changed: DataFrame, batch: int) -> None:
         changed.write.mode("append").parquet(f"{folder}/groups")  # a batch that is written again does no harm
 
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         groups.writeStream.outputMode("update").foreachBatch(keep).option(
             "checkpointLocation", f"{folder}/groups-progress").trigger(availableNow=True).start().awaitTermination()
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     states = spark.read.schema(groups.schema).parquet(f"{folder}/groups")
     # a group only grows, so its last state has the largest number
     last = states.groupBy("digest").agg(F.max(F.struct("n", "first")).alias("last")).select("digest", "last.first", "last.n")
