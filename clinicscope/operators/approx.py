@@ -41,19 +41,15 @@ def approx_sale_quantiles_by_product(sales: DataFrame, accuracy: int = 10000) ->
                     F.col("_q")[1].cast("decimal(12,2)").alias("p90"))
 
 
-def approx_top_products(sales: DataFrame, top: int = 20, min_share: float = 0.005) -> DataFrame:
-    """The most sold products per clinic: up to ``top`` products by line
-    count, leaving out those under ``min_share`` of the clinic's lines.
+def approx_top_products(sales: DataFrame, min_share: float = 0.005) -> DataFrame:
+    """The most sold products per clinic: all with at least ``min_share`` of the clinic's lines.
 
     Counts are exact partial aggregates (one shuffle of per-task counts, never
-    of lines); the ranking window runs per clinic over at most one row per
-    product, bounded by the product catalogue.
+    of lines); the window runs per clinic over at most one row per product,
+    bounded by the product catalogue.
     """
     lines = sales.where(F.col("clinic_tk").isNotNull() & F.col("product_tk").isNotNull())
     counts = lines.groupBy("clinic_tk", "product_tk").agg(F.count(F.lit(1)).alias("approx_lines"))
-    w = Window.partitionBy("clinic_tk")
-    ranked = counts.withColumn("_total", F.sum("approx_lines").over(w)).withColumn(
-        "_rank", F.row_number().over(w.orderBy(F.col("approx_lines").desc(), F.col("product_tk").asc())))
-    return ranked.where(
-        (F.col("_rank") <= top) & (F.col("approx_lines") >= F.lit(min_share) * F.col("_total"))
-    ).select("clinic_tk", "product_tk", "approx_lines")
+    total = F.sum("approx_lines").over(Window.partitionBy("clinic_tk"))
+    return counts.withColumn("_total", total).where(F.col("approx_lines") >= F.lit(min_share) * F.col("_total")).select(
+        "clinic_tk", "product_tk", "approx_lines")

@@ -129,6 +129,30 @@ def account_running_balance(ledgers: Mapping[str, DataFrame], account_type: str
         (F.col("d._off") + F.col("l._in")).cast(DEC28).alias("running_balance"))
 
 
+def profit_and_loss_by_month(ledgers: Mapping[str, DataFrame]) -> DataFrame:
+    """Profit and loss per ledger and month, and for all ledgers together
+    (ledger 'all'), with the net profit of the same month one year earlier.
+
+    One aggregation gives both the ledgers and the group. Credits of revenue accounts
+    count as positive income. Months without a line of the four account types have no row.
+    """
+    kinds = {"income": "REVENUE", "direct_costs": "DIRECTCOSTS", "other_income": "OTHERINCOME", "expenses": "EXPENSE"}
+    lines = tag_ledgers(ledgers).where(F.col("account_type").isin(*kinds.values()) & F.col("journal_date").isNotNull()).select(
+        "ledger", F.year("journal_date").alias("year"), F.month("journal_date").alias("month"), "account_type", "net_amount")
+
+    def total(name: str):
+        amount = F.coalesce(F.sum(F.when(F.col("account_type") == kinds[name], F.col("net_amount"))), F.lit(0))
+        return (-amount if name.endswith("income") else amount).cast(DEC28).alias(name)
+
+    groups = lines.groupingSets([["ledger", "year", "month"], ["year", "month"]], "ledger", "year", "month").agg(*map(total, kinds))
+    gross = F.col("income") - F.col("direct_costs")
+    result = groups.withColumn("ledger", F.coalesce("ledger", F.lit("all"))).withColumn("gross_profit", gross.cast(DEC28)).withColumn(
+        "net_profit", (gross + F.col("other_income") - F.col("expenses")).cast(DEC28))
+    year_before = Window.partitionBy("ledger").orderBy(F.col("year") * 12 + F.col("month")).rangeBetween(-12, -12)
+    return result.select("ledger", "year", "month", "income", "direct_costs", "gross_profit", "other_income", "expenses", "net_profit",
+                         F.sum("net_profit").over(year_before).cast(DEC28).alias("previous_net_profit"))
+
+
 def journal_source_summary(ledgers: Mapping[str, DataFrame], late_days: int = 30) -> DataFrame:
     """Journals, lines, debits, credits and late lines per ledger, source type
     and month of journal date, over distinct lines."""

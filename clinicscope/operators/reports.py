@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicscope.functions.expressions import contains_keyword, line_total
+from clinicscope.operators.warehouse import sales_detail
 
 DEC23 = "decimal(23,2)"
 
@@ -175,18 +176,12 @@ def top_products_by_revenue(enriched: DataFrame, d_product: DataFrame, top: int
 
 
 def clinician_monthly_activity(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Visits, lines, consult lines and sales per staff member and month."""
-    lines = dated_lines(tables["f_sales"], tables["d_date"],
-                        ["user_tk", "visit_id", "product_tk", "invoice_date_tk", "unit_sale", "fixed_sale"])
-    users = tables["d_user"].select(F.col("user_tk").alias("_u"), "user_name", "clinician")
-    products = tables["d_product"].select(
-        F.col("product_tk").alias("_pr"), contains_keyword("product_name", "consult").alias("_is_consult"))
-    j = (lines.join(users, lines.user_tk == users._u, "inner")
-         .join(products, lines.product_tk == products._pr, "left"))
-    return j.groupBy("user_tk", "user_name", "clinician", "year", "month").agg(
+    """Visits, lines, consult lines and sales per staff member and month, from
+    the detail extract: a line that misses any dimension isn't counted."""
+    return sales_detail(tables, also=["user_tk"]).groupBy("user_tk", "user_name", "clinician", "year", "month").agg(
         F.countDistinct("visit_id").alias("visits"),
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("_is_consult"), 1)).alias("consult_lines"),
+        F.count_if(contains_keyword("product_name", "consult")).alias("consult_lines"),
         F.coalesce(F.sum(F.col("unit_sale") + F.col("fixed_sale")), F.lit(0)).cast(DEC23).alias("sale"),
     )
 

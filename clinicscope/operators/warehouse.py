@@ -19,7 +19,7 @@ SQL join does.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,8 +108,9 @@ def customer_directory(tables: Mapping[str, DataFrame]) -> DataFrame:
     return joined.select(*[kept[c] for c in cu.columns], *added)
 
 
-def sales_detail(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Sales lines that resolve in all seven dimensions, twenty named columns.
+def sales_detail(tables: Mapping[str, DataFrame], also: Sequence[str] = ()) -> DataFrame:
+    """Sales lines that resolve in all seven dimensions, with twenty named
+    columns and those of the line's keys named in ``also``.
 
     Inner joins on user, customer, clinic, product, date and patient, and the
     clinic's practice (not the line's) to the practice dimension. A line with any
@@ -143,7 +144,7 @@ def sales_detail(tables: Mapping[str, DataFrame]) -> DataFrame:
         "visit_id", "sale_id", "clinic_tk", F.col("_cu_tk").alias("customer_tk"),
         "customer_id", "active", "patient_id", "practice_name", "clinic_name", "user_name",
         "product_name", "unit_cost", "fixed_cost", "unit_sale", "fixed_sale", "date_tk",
-        "date_field", "month", "year", "clinician",
+        "date_field", "month", "year", "clinician", *also,
     )
 
 

@@ -19,13 +19,16 @@ from clinicscope.operators import (
     households,
     insights,
     journals,
+    linkage,
     models,
     quality,
     reports,
+    service_paths,
     views,
     warehouse,
 )
 from clinicscope.operators import tables as tbl
+from clinicscope.plans import packs
 from clinicscope.plans import refresh as refresh_plan
 from clinicscope.operators.calendars import lapse_bounds
 from clinicscope.session import checkpoint_root
@@ -238,8 +241,7 @@ def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clinician_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits, lines, consult lines and sales per staff member and month."""
-    return reports.clinician_monthly_activity(
-        _read(spark, data_dir, ["f_sales", "d_user", "d_product", "d_date"]))
+    return reports.clinician_monthly_activity(_read(spark, data_dir, DETAIL_INPUTS))
 
 
 def visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,6 +350,11 @@ def duplicate_journal_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return journals.duplicate_journal_lines(_ledger_map(spark, data_dir))
 
 
+def profit_and_loss_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit and loss of each ledger and of the group, with the year before."""
+    return journals.profit_and_loss_by_month(_ledger_map(spark, data_dir))
+
+
 def account_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running balance of each bank account after every line."""
     return journals.account_running_balance(_ledger_map(spark, data_dir), "BANK")
@@ -406,6 +413,18 @@ def all_null_columns_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.all_null_columns_report(raw)
 
 
+# ---- customers across clinics ------------------------------------------------------
+
+def customer_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer record with the person it belongs to, across clinics."""
+    return linkage.link_records(_read(spark, data_dir, ["d_customer", "f_sales", "d_date"]))
+
+
+def next_service_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which services follow each service at an animal's next attendance."""
+    return service_paths.next_service_paths(_read(spark, data_dir, ["f_sales", "d_product", "d_date"]))
+
+
 # ---- approximate -----------------------------------------------------------------
 
 def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -434,6 +453,14 @@ def nightly_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = No
                                 out_dir or f"{checkpoint_root(spark)}/nightly-refresh", REPORT_AS_OF, limit)
 
 
+def practice_data_packs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Deliver each practice its sales and customers under ``out_dir`` (by default
+    ``practice-data-packs`` in the shared checkpoint root); returns the manifest."""
+    t = _read(spark, data_dir, ENRICHED_INPUTS)
+    datasets = {"enriched_sales": warehouse.enriched_sales(t), "customer_directory": warehouse.customer_directory(t)}
+    return packs.deliver_packs(datasets, t["d_practice"], out_dir or f"{checkpoint_root(spark)}/practice-data-packs")
+
+
 def capped_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Development extract: the 100 lowest rows of each source table by its
     first column (a repeatable cap), reported as (table, first value)."""

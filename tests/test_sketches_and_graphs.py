@@ -108,10 +108,7 @@ def test_approx_top_products_bounds(spark, data_root, folder):
     for clinic, c in counts.items():
         total = sum(c.values())
         out = got.get(clinic, {})
-        assert len(out) <= 20
-        heavy = [p for p, n in c.items() if n >= 0.01 * total]
-        if len(heavy) <= 20:
-            assert set(heavy) <= set(out)
+        assert {p for p, n in c.items() if n >= 0.01 * total} <= set(out)
         for p, n in out.items():
             assert c[p] >= 0.005 * total
             assert abs(n - c[p]) <= 0.005 * total
