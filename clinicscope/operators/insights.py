@@ -131,11 +131,13 @@ def follow_up_ids(
     """
     consults = _consult_rows(df, keyword).where(
         F.col(customer).isNotNull() & F.col(ts).isNotNull()).select(customer, ts, sale_id)
-    ids, stamps = _timeline(consults, customer, ts, sale_id)
+    # only the first id at each time has to be known, so no window orders the lines of one time
+    ids = consults.groupBy(customer, ts, sale_id).agg(F.count(F.lit(1)).alias("_n"))
+    stamps = customer_prefix(ids.groupBy(customer, ts).agg(F.min(sale_id).alias("_first_id")), customer, ts, prev=True)
     near = F.col("_prev_ts").isNotNull() & (whole_days(ts, "_prev_ts") <= days)
     flagged = (
-        ids.join(stamps.select(customer, ts, "_prev_ts"), [customer, ts])
-        .where(F.col(sale_id).isNotNull() & ((F.col("_before_in_ts") > 0) | (F.col("_n") > 1) | near))
+        ids.join(stamps, [customer, ts])
+        .where(F.col(sale_id).isNotNull() & ((F.col(sale_id) > F.col("_first_id")) | (F.col("_n") > 1) | near))
     )
     return flagged.select(sale_id).distinct()
 

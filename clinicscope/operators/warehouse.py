@@ -45,6 +45,30 @@ def _check_no_clash(base: DataFrame, added: list[str], what: str) -> None:
         raise ValueError(f"{what}: input already has column(s) {clash} that the extract adds")
 
 
+# The cash account that all walk-in customers share: one key with about a tenth of all lines.
+WALK_IN_CUSTOMERS = (1,)
+WALK_IN_PARTS = 1 << 16
+
+
+def join_customers(lines: DataFrame, customers: DataFrame, columns: Sequence[str],
+                   walk_in: Sequence[int] = WALK_IN_CUSTOMERS) -> DataFrame:
+    """``lines`` with ``columns`` of their customer, and ``_known``: whether the
+    customer table has the key. A key with several rows repeats its lines.
+
+    The customer table may be too large to broadcast, and a shuffle by customer would put all
+    walk-in lines into one task. So these lines get keys of their own that spread them and
+    match nothing, and the few rows of the walk-in accounts are broadcast.
+    """
+    key = F.col("customer_tk")
+    spread = F.when(key.isin(*walk_in), -1 - F.pmod(F.xxhash64("sale_id", "visit_id"), F.lit(WALK_IN_PARTS))).otherwise(key)
+    own = customers.where(~key.isin(*walk_in)).select(key.alias("_of"), *[F.col(c).alias(f"_own_{c}") for c in columns])
+    cash = customers.where(key.isin(*walk_in)).select(key.alias("_of_cash"), *[F.col(c).alias(f"_cash_{c}") for c in columns])
+    joined = lines.withColumn("_at", spread).join(own, (F.col("_at") == F.col("_of")) & (key == F.col("_of")), "left")
+    joined = joined.join(F.broadcast(cash), key == F.col("_of_cash"), "left")  # the rows of a handful of keys
+    return joined.select(*[lines[c] for c in lines.columns], F.coalesce("_of", "_of_cash").isNotNull().alias("_known"),
+                         *[F.coalesce(f"_own_{c}", f"_cash_{c}").alias(c) for c in columns])
+
+
 def enriched_sales(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Analysis-ready sales lines (all fact columns, then the added attributes).
 
@@ -58,16 +82,14 @@ def enriched_sales(tables: Mapping[str, DataFrame]) -> DataFrame:
     practice = tables["d_practice"].select(
         F.col("practice_tk").alias("_p_tk"), "practice_name")
     clinic = tables["d_clinic"].select(F.col("clinic_tk").alias("_c_tk"), "clinic_name")
-    customer = tables["d_customer"].select(
-        F.col("customer_tk").alias("_cu_tk"), "customer_id", "name")
     product = tables["d_product"].select(F.col("product_tk").alias("_pr_tk"), "product_name")
     date = tables["d_date"].select(
         F.col("date_tk").alias("_d_tk"), F.col("date_field").alias("invoice_date"),
         "year", "month", "month_desc", "month_short_desc")
     joined = (
-        s.join(practice, s.practice_tk == practice._p_tk, "left")
+        join_customers(s, tables["d_customer"], ["customer_id", "name"])
+        .join(practice, s.practice_tk == practice._p_tk, "left")
         .join(clinic, s.clinic_tk == clinic._c_tk, "left")
-        .join(customer, s.customer_tk == customer._cu_tk, "left")
         .join(product, s.product_tk == product._pr_tk, "left")
         .join(date, s.invoice_date_tk == date._d_tk, "left")
     )
@@ -120,8 +142,6 @@ def sales_detail(tables: Mapping[str, DataFrame], also: Sequence[str] = ()) -> D
         "visit_id", "sale_id", "clinic_tk", "customer_tk", "product_tk", "user_tk",
         "patient_tk", "invoice_date_tk", "unit_cost", "fixed_cost", "unit_sale", "fixed_sale")
     user = tables["d_user"].select(F.col("user_tk").alias("_u_tk"), "user_name", "clinician")
-    customer = tables["d_customer"].select(
-        F.col("customer_tk").alias("_cu_tk"), "customer_id", "active")
     clinic = tables["d_clinic"].select(
         F.col("clinic_tk").alias("_c_tk"), "clinic_name", F.col("practice_tk").alias("_cp_tk"))
     practice = tables["d_practice"].select(F.col("practice_tk").alias("_p_tk"), "practice_name")
@@ -133,15 +153,15 @@ def sales_detail(tables: Mapping[str, DataFrame], also: Sequence[str] = ()) -> D
     date = tables["d_date"].select("date_tk", "date_field", "month", "year")
     patient = tables["d_patient"].select(F.col("patient_tk").alias("_pa_tk"), "patient_id")
     joined = (
-        s.join(user, s.user_tk == user._u_tk, "inner")
+        join_customers(s, tables["d_customer"], ["customer_id", "active"]).where("_known")
+        .join(user, s.user_tk == user._u_tk, "inner")
         .join(clinic_practice, s.clinic_tk == clinic_practice._c_tk, "inner")
         .join(product, s.product_tk == product._pr_tk, "inner")
         .join(date, s.invoice_date_tk == date.date_tk, "inner")
-        .join(customer, s.customer_tk == customer._cu_tk, "inner")
         .join(patient, s.patient_tk == patient._pa_tk, "inner")
     )
     return joined.select(
-        "visit_id", "sale_id", "clinic_tk", F.col("_cu_tk").alias("customer_tk"),
+        "visit_id", "sale_id", "clinic_tk", "customer_tk",
         "customer_id", "active", "patient_id", "practice_name", "clinic_name", "user_name",
         "product_name", "unit_cost", "fixed_cost", "unit_sale", "fixed_sale", "date_tk",
         "date_field", "month", "year", "clinician", *also,

@@ -5,8 +5,9 @@ import datetime as dt
 import random
 
 import pandas as pd
+from pyspark.sql import functions as F
 
-from clinicscope.operators import insights
+from clinicscope.operators import insights, warehouse
 
 SCHEMA = "sale_id bigint, customer_tk bigint, clinic_tk bigint, invoice_date timestamp_ntz, product_name string"
 
@@ -83,3 +84,23 @@ def test_gaps_and_episodes_under_skew(spark):
     want_ep = sorted((int(k[0]), int(k[1]), len(g)) for k, g in c.groupby(["customer_tk", "episode_no"]))
     got_ep = sorted((int(r.customer_tk), int(r.episode_no), int(r.consult_lines)) for r in episodes.itertuples())
     assert got_ep == want_ep
+
+
+def test_walk_in_lines_spread_over_tasks(spark):
+    """With a customer table too large to broadcast, no task holds all lines of the walk-in account."""
+    sales = spark.range(4000).select(F.col("id").alias("sale_id"), F.col("id").alias("visit_id"),
+                                     F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id")).alias("customer_tk"))
+    customers = spark.createDataFrame([(1, "cash"), (1, "cash again"), *((i, f"{i}") for i in range(3, 3000))], "customer_tk long, name string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = warehouse.join_customers(sales, customers, ["name"])
+        in_tasks = [r["count"] for r in joined.where("customer_tk = 1").groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(in_tasks) == 2 * 2001 and max(in_tasks) < 0.25 * sum(in_tasks)  # two rows each, over eight tasks
+    names = {(r.customer_tk, r.name, r._known) for r in joined.where("customer_tk in (1, 5, 3999)").collect()}
+    assert names == {(1, "cash", True), (1, "cash again", True), (5, "5", True), (3999, None, False)}
