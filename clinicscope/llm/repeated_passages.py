@@ -113,6 +113,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, text: str = "tex
     # both joins of the texts are left joins by id, so that Spark moves the texts once
     windows = body.join(shared, "id", "left").select("id", F.explode(_shared_windows(length)("text", "anchors")).alias("window"))
     first = windows.groupBy("window").agg(F.min("id").alias("first"))
-    gone = windows.join(first, "window").where("id > first").groupBy("id").agg(F.collect_set("window").alias("gone"))
+    # coalesce keeps the planner from adding "id is not null" to one of three reads of the texts, so all share one shuffle
+    later = F.coalesce(F.col("id") > F.col("first"), F.lit(False))
+    gone = windows.join(first, "window").where(later).groupBy("id").agg(F.collect_set("window").alias("gone"))
     return body.join(gone, "id", "left").select("id", _without(length)("text", "gone").alias("r")).select(
         F.col("id").alias(id_column), "r.*")
