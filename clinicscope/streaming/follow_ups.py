@@ -8,10 +8,13 @@ gap can only shrink), so alerts are only ever added: an alert once emitted
 stays valid, and after the stream drains the alerted sale ids are exactly
 those the batch insight flags.
 
-Per customer the state is one entry per distinct consult timestamp (its
-smallest sale id, how many lines carry that id, and whether that id was
-alerted), so it is bounded by the calendar rather than by the number of lines.
-The state update is a small pandas helper run by ``applyInPandasWithState``.
+State is kept per customer and period of ``PERIOD_DAYS``, so the periods of a large
+customer spread over tasks. A consult late in a period is also sent to the next one, where it
+counts as a predecessor only. There is one entry per distinct consult timestamp (its
+smallest sale id and how many lines carry that id), so an entry's size is bounded by the
+calendar rather than by the number of lines. The state update is a small pandas helper run
+by ``applyInPandasWithState``. A line that arrives again would be alerted again, so a second
+state, of alerted sale ids, lets each of them pass once.
 """
 
 from __future__ import annotations
@@ -31,8 +34,9 @@ from clinicscope.streaming.sales import read_sales_stream
 
 DAY_US = 86_400_000_000
 EPOCH = dt.datetime(1970, 1, 1)
+PERIOD_DAYS = 32
 
-STATE_SCHEMA = "ts array<bigint>, first_id array<bigint>, first_n array<int>, alerted array<boolean>"
+STATE_SCHEMA = "ts array<bigint>, first_id array<bigint>, first_n array<int>"
 ALERT_SCHEMA = "customer_tk bigint, sale_id bigint, invoice_date_us bigint"
 
 
@@ -41,16 +45,20 @@ def _micros(c):
     return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), c)
 
 
+def _period_us(days: int) -> int:
+    """Length of a period: no predecessor within ``days`` lies further back than the period before."""
+    return max(PERIOD_DAYS, days + 1) * DAY_US
+
+
 def make_state_update(days: int):
-    """The per-customer state update for a follow-up threshold of ``days``."""
+    """The state update of a customer's period for a follow-up threshold of ``days``."""
     limit_us = (days + 1) * DAY_US
 
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         entries: dict[int, list] = {}
         if state.exists:
-            ts, first_id, first_n, alerted = state.get
-            for t, f, n, a in zip(ts, first_id, first_n, alerted):
-                entries[int(t)] = [None if f is None or pd.isna(f) else int(f), int(n), bool(a)]
+            for t, f, n in zip(*state.get):
+                entries[int(t)] = [None if f is None or pd.isna(f) else int(f), int(n)]
         alerts: dict[int, int] = {}
         for pdf in batches:
             for t, sid in zip(pdf["ts_us"].tolist(), pdf["sale_id"].tolist()):
@@ -58,14 +66,14 @@ def make_state_update(days: int):
                 sid = None if sid is None or pd.isna(sid) else int(sid)
                 e = entries.get(t)
                 if e is None:
-                    entries[t] = [sid, 1 if sid is not None else 0, False]
+                    entries[t] = [sid, 1 if sid is not None else 0]
                 elif sid is None:
                     continue
                 elif e[0] is None:
-                    e[0], e[1], e[2] = sid, 1, False
+                    e[0], e[1] = sid, 1
                 elif sid < e[0]:
                     alerts[e[0]] = t      # the old first now has a same-time predecessor
-                    e[0], e[1], e[2] = sid, 1, False
+                    e[0], e[1] = sid, 1
                 elif sid == e[0]:
                     e[1] += 1
                     alerts[sid] = t       # a second copy follows the first at gap 0
@@ -74,15 +82,12 @@ def make_state_update(days: int):
         prev = None
         for t in sorted(entries):
             e = entries[t]
-            if e[0] is not None and not e[2]:
-                if e[1] > 1 or (prev is not None and t - prev < limit_us):
-                    alerts[e[0]] = t
-            if e[0] is not None and e[0] in alerts:
-                e[2] = True
+            if e[0] is not None and (e[1] > 1 or (prev is not None and t - prev < limit_us)):
+                alerts[e[0]] = t
             prev = t
         keys = sorted(entries)
-        state.update((keys, [entries[k][0] for k in keys], [entries[k][1] for k in keys],
-                      [entries[k][2] for k in keys]))
+        state.update((keys, [entries[k][0] for k in keys], [entries[k][1] for k in keys]))
+        alerts = {sid: t for sid, t in alerts.items() if t // _period_us(days) == key[1]}
         if alerts:
             yield pd.DataFrame({"customer_tk": [key[0]] * len(alerts), "sale_id": list(alerts),
                                 "invoice_date_us": list(alerts.values())})
@@ -104,9 +109,15 @@ def consult_events(lines: DataFrame, tables: Mapping[str, DataFrame], keyword: s
 
 
 def follow_up_alert_stream(events: DataFrame, days: int = 14) -> DataFrame:
-    """Alerts (customer_tk, sale_id, invoice_date_us) from consult events."""
-    return events.groupBy("customer_tk").applyInPandasWithState(
+    """Alerts (customer_tk, sale_id, invoice_date) from consult events, one for each sale id."""
+    def period(us):
+        return F.floor(us / F.lit(_period_us(days))).cast("bigint")
+
+    own, last = period(F.col("ts_us")), period(F.col("ts_us") + (days + 1) * DAY_US)
+    alerts = events.withColumn("period", F.explode(F.sequence(own, last))).groupBy("customer_tk", "period").applyInPandasWithState(
         make_state_update(days), ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    when = F.timestamp_add("MICROSECOND", F.col("invoice_date_us"), F.lit(EPOCH).cast("timestamp_ntz")).alias("invoice_date")
+    return alerts.select("customer_tk", "sale_id", when).dropDuplicates(["sale_id"])
 
 
 def start_follow_up_alerts(

@@ -1,6 +1,7 @@
 """Streaming jobs end with the same result as their batch counterparts, also
 when the stream is stopped and restarted with more files arriving."""
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -110,3 +111,24 @@ def test_follow_up_alerts_match_batch_insight(spark, data_root):
     want = insights.follow_ups(warehouse.enriched_sales(t))
     assert got.columns == want.columns
     assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def test_a_line_that_arrives_again_alerts_once(spark, tmp_path):
+    start = dt.datetime(2024, 1, 1)
+    # consults over several periods, some 14 and some 15 days apart, and two on one day
+    days = [0, 14, 29, 43, 43, 60, 74, 89]
+    lines = [(7, i, start + dt.timedelta(days=d)) for i, d in enumerate(days)]
+    schema = "customer_tk long, sale_id long, at timestamp_ntz"
+
+    def alerted_after(order):
+        for i in order:
+            spark.createDataFrame([lines[i]], schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/lines")
+        arrivals = spark.readStream.schema(schema).option("maxFilesPerTrigger", 5).parquet(f"{tmp_path}/lines")
+        events = arrivals.select("customer_tk", F.unix_micros(F.col("at").cast("timestamp")).alias("ts_us"), "sale_id")
+        follow_ups.follow_up_alert_stream(events).writeStream.format("parquet").option("path", f"{tmp_path}/alerts").option(
+            "checkpointLocation", f"{tmp_path}/progress").trigger(availableNow=True).start().awaitTermination()
+        return sorted(r.sale_id for r in spark.read.parquet(f"{tmp_path}/alerts").collect())
+
+    assert alerted_after([5, 0, 3, 7, 1, 6, 2, 4]) == [1, 3, 4, 6]
+    assert alerted_after([1, 4, 1, 6]) == [1, 3, 4, 6]
+    assert alerted_after([0]) == [0, 1, 3, 4, 6]  # a line that comes twice follows itself
