@@ -276,38 +276,58 @@ def _customer_months(df: DataFrame, customer: str, ts: str, lo: int, hi: int,
     )
 
 
-def lapsed_pairs(df: DataFrame, start_year: int = 2018, as_of=None, first_month: int = 8,
-                 customer: str = "customer_tk", ts: str = "invoice_date",
-                 extra_aggs=()) -> tuple[DataFrame, DataFrame]:
-    """Customer months and the anchors at which each month's lines are reported.
+def month_lists(df: DataFrame, customer: str, ts: str, lo: int, hi: int) -> DataFrame:
+    """Per customer, the sorted months (indexes ``lo`` to ``hi``) with a line, as ``_months``.
 
-    Returns ``reported``: (customer, _m, _anchor, and the per-month aggregates)
-    for every active customer month _m in the prior window of an anchor at
-    which the customer is lapsed; and ``cm``, the customer months.
+    Months are bits of a few long numbers, so each task reduces a customer's lines to one
+    small row before the shuffle, and no window orders them.
+    """
+    per_word = 62
+    words = range(max(0, hi - lo) // per_word + 1)
+    rows = df.where(F.col(customer).isNotNull() & F.col(ts).isNotNull()).select(customer, (month_index(ts) - lo).alias("_at")).where(
+        F.col("_at").between(0, hi - lo))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("_at") % per_word)
+    seen = rows.groupBy(customer).agg(*[F.bit_or(F.when(F.floor(F.col("_at") / per_word) == k, bit).otherwise(F.lit(0).cast("bigint"))).alias(f"_w{k}")
+                                        for k in words])
+    word = F.array(*[F.col(f"_w{k}") for k in words])
+    months = F.filter(F.sequence(F.lit(lo), F.lit(hi)),
+                      lambda m: F.bit_get(F.get(word, F.floor((m - lo) / per_word).cast("int")), (m - lo) % per_word) == 1)
+    return seen.select(customer, months.alias("_months"))
+
+
+def lapsed_months(df: DataFrame, start_year: int = 2018, as_of=None, first_month: int = 8,
+                  customer: str = "customer_tk", ts: str = "invoice_date") -> DataFrame:
+    """(customer, _m, _anchor): each anchor at which a customer is lapsed, with
+    the customer's active months in the twelve before it.
 
     A customer is lapsed at anchor A exactly when its latest active month q
     before A has its next active month at A + 12 or later, so the lapsed
     anchors are the disjoint ranges [q + 1, min(q + 12, next(q) - 12)],
-    clipped to the calendar. ``next`` is a lead over the customer's distinct
-    months (at most one row per calendar month).
+    clipped to the calendar.
     """
     first, last = lapse_bounds(start_year, as_of, first_month)
+    if last < first:
+        return df.select(customer, F.lit(0).alias("_m"), F.lit(0).alias("_anchor")).limit(0)
+
+    def anchors(month, i):
+        following = F.get("_months", i + 1)
+        lo = F.greatest(month + 1, F.lit(first))
+        hi = F.least(month + 12, F.coalesce(following - 12, F.lit(_BIG)), F.lit(last))
+        return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
+
     # months outside [first - 12, last + 11] can neither be reported nor end a lapse
-    cm = _customer_months(df, customer, ts, first - 12, last + 11, extra_aggs)
-    by_month = Window.partitionBy(customer).orderBy("_m")
-    nxt = F.lead("_m").over(by_month)
-    lo = F.greatest(F.col("_m") + 1, F.lit(first))
-    hi = F.least(F.col("_m") + 12, F.coalesce(nxt - 12, F.lit(_BIG)), F.lit(last))
-    lapsed = cm.select(customer, lo.alias("_lo"), hi.alias("_hi")).where(F.col("_lo") <= F.col("_hi"))
-    lapsed = lapsed.select(customer, F.explode(F.sequence("_lo", "_hi")).alias("_anchor"))
-    # each customer has at most one lapsed row per anchor and one cm row per
-    # month, so this per-customer range join is bounded by the calendar
-    reported = cm.alias("m").join(
-        lapsed.alias("l"),
-        (F.col(f"m.{customer}") == F.col(f"l.{customer}"))
-        & (F.col("l._anchor") >= F.col("m._m") + 1) & (F.col("l._anchor") <= F.col("m._m") + 12),
-    ).select("m.*", "l._anchor")
-    return reported, cm
+    lists = month_lists(df, customer, ts, first - 12, last + 11)
+    lapsed = lists.select(customer, "_months", F.explode(F.flatten(F.transform("_months", anchors))).alias("_anchor"))
+    before = F.filter("_months", lambda m: (m >= F.col("_anchor") - 12) & (m < F.col("_anchor")))
+    return lapsed.select(customer, F.explode(before).alias("_m"), "_anchor")
+
+
+def lapsed_pairs(df: DataFrame, start_year: int = 2018, as_of=None, first_month: int = 8,
+                 customer: str = "customer_tk", ts: str = "invoice_date", extra_aggs=()) -> DataFrame:
+    """``lapsed_months`` with the number of the month's ``_lines`` and further aggregates over them."""
+    first, last = lapse_bounds(start_year, as_of, first_month)
+    months = _customer_months(df, customer, ts, first - 12, last - 1, extra_aggs)
+    return months.join(lapsed_months(df, start_year, as_of, first_month, customer, ts), [customer, "_m"])
 
 
 def _null_customer_anchors(df: DataFrame, customer: str, ts: str, first: int, last: int) -> DataFrame:
@@ -337,8 +357,7 @@ def lapsed_clients(df: DataFrame, start_year: int = 2018, as_of=None, first_mont
     first, last = lapse_bounds(start_year, as_of, first_month)
     cal = F.broadcast(lapse_calendar(spark, start_year, as_of, first_month).select(
         F.col("anchor").alias("_anchor"), "l_period"))  # one row per month of the span
-    reported, _ = lapsed_pairs(df, start_year, as_of, first_month, customer, ts)
-    keys = reported.select(customer, "_m", "_anchor")
+    keys = lapsed_months(df, start_year, as_of, first_month, customer, ts)
     # only lines in some prior window can be reported: drop the rest before
     # the shuffle that brings lines and lapsed anchors together
     known = (
@@ -364,7 +383,7 @@ def lapsed_customer_sets(df: DataFrame, start_year: int = 2018, as_of=None, firs
     first, last = lapse_bounds(start_year, as_of, first_month)
     cal = F.broadcast(lapse_calendar(spark, start_year, as_of, first_month).select(
         F.col("anchor").alias("_anchor"), "period_no", "l_period"))
-    reported, _ = lapsed_pairs(df, start_year, as_of, first_month, customer, ts)
+    reported = lapsed_pairs(df, start_year, as_of, first_month, customer, ts)
     known = reported.groupBy(customer, "_anchor").agg(F.sum("_lines").alias("prior_lines"))
     unknown = (
         _null_customer_anchors(df.select(customer, ts), customer, ts, first, last)
@@ -389,7 +408,7 @@ def lapsed_revenue_by_period(df: DataFrame, start_year: int = 2018, as_of=None,
     cal = F.broadcast(lapse_calendar(spark, start_year, as_of, first_month).select(
         F.col("anchor").alias("_anchor"), "period_no", "l_period"))
     sums = (F.sum(amount).alias("_sale"),)
-    reported, _ = lapsed_pairs(df, start_year, as_of, first_month, customer, ts, extra_aggs=sums)
+    reported = lapsed_pairs(df, start_year, as_of, first_month, customer, ts, extra_aggs=sums)
     known = (
         reported.groupBy(customer, "_anchor")
         .agg(F.sum("_lines").alias("_n"), F.sum("_sale").alias("_sale"))
@@ -419,16 +438,14 @@ def active_months(df: DataFrame, start_year: int = 2020, months: int = 18, as_of
     """(customer, _m, months_since_previous) for target months in which the
     customer bought and also bought within the ``months`` months before.
 
-    The previous active month comes from a lag over the customer's distinct
-    months; the target-month bounds apply after it, so the look-back reaches
-    before ``start_year``.
+    The target-month bounds apply after the look-back, which reaches before
+    ``start_year``.
     """
     as_of = as_date(as_of or dt.date.today())
     first, last = start_year * 12, as_of.year * 12 + 11
-    cm = _customer_months(df, customer, ts, first - max(months, 0), last)
-    prev = F.lag("_m").over(Window.partitionBy(customer).orderBy("_m"))
-    cm = cm.withColumn("months_since_previous", (F.col("_m") - prev).cast("int"))
-    return cm.where(
+    lists = month_lists(df, customer, ts, first - max(months, 0), last)
+    gaps = F.transform("_months", lambda m, i: F.struct(m.alias("_m"), (m - F.get("_months", i - 1)).alias("months_since_previous")))
+    return lists.select(customer, F.inline(gaps)).where(
         (F.col("_m") >= first) & (F.col("months_since_previous") <= months)
     ).select(customer, "_m", "months_since_previous")
 
@@ -464,7 +481,7 @@ def active_customer_sets(df: DataFrame, start_year: int = 2020, months: int = 18
 
 __all__ = [
     "follow_up_ids", "follow_ups", "consult_gaps", "care_episodes", "conversion_stamps",
-    "dental_visits", "conversions", "lapsed_pairs", "lapsed_clients", "lapsed_customer_sets",
+    "dental_visits", "conversions", "month_lists", "lapsed_months", "lapsed_pairs", "lapsed_clients", "lapsed_customer_sets",
     "lapsed_revenue_by_period", "active_months", "active_customers", "active_customer_sets",
     "month_calendar",
 ]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from clinicscope.functions.expressions import add_days, line_total, whole_days
 from clinicscope.operators.quality import distinct_lines
 from clinicscope.operators.reports import dated_lines
+from clinicscope.session import stored
 
 DEC28 = "decimal(28,2)"
 
@@ -102,31 +103,23 @@ def account_running_balance(ledgers: Mapping[str, DataFrame], account_type: str
     """Running balance of each account of ``account_type`` after every line,
     in posting order (journal date, journal number, line id).
 
-    One account can carry a large share of all lines, so the prefix sum is
-    split in two: per account and day, day totals are summed over earlier days
-    (a window bounded by the calendar); within a day, lines are summed in
-    order (a window over one account-day). Neither window holds all of an
-    account's lines.
+    One account, or one of its days, can carry a large share of all lines. So the lines are
+    cut into ranges of this order, of about equal size. Each range sums its own lines, and
+    starts from what the account's earlier ranges add up to.
     """
-    lines = tag_ledgers(ledgers).where(F.col("account_type") == account_type).select(
-        "ledger", "account_code", "journal_line_id", "journal_date", "journal_number", "net_amount")
-    day = F.to_date("journal_date")
-    lines = lines.withColumn("_day", day)
-    days = lines.groupBy("ledger", "account_code", "_day").agg(F.sum("net_amount").alias("_t"))
-    before = Window.partitionBy("ledger", "account_code").orderBy("_day").rowsBetween(
-        Window.unboundedPreceding, -1)
-    days = days.withColumn("_off", F.coalesce(F.sum("_t").over(before), F.lit(0)))
-    within = Window.partitionBy("ledger", "account_code", "_day").orderBy(
-        "journal_date", "journal_number", "journal_line_id").rowsBetween(Window.unboundedPreceding, 0)
-    lines = lines.withColumn("_in", F.sum("net_amount").over(within))
-    # account codes may be null: match them null-safely
-    j = lines.alias("l").join(
-        days.alias("d"),
-        (F.col("l.ledger") == F.col("d.ledger")) & F.col("l.account_code").eqNullSafe(F.col("d.account_code"))
-        & (F.col("l._day") == F.col("d._day")))
-    return j.select(
-        "l.ledger", "l.account_code", "l.journal_line_id", "l.journal_date", "l.journal_number", "l.net_amount",
-        (F.col("d._off") + F.col("l._in")).cast(DEC28).alias("running_balance"))
+    account, posted = ["ledger", "account_code"], ["journal_date", "journal_number", "journal_line_id"]
+    lines = tag_ledgers(ledgers).where(F.col("account_type") == account_type).select(*account, *posted, "net_amount")
+    # written once, as the ranges depend on a sample of the lines
+    lines = stored(lines.repartitionByRange(*account, *posted).withColumn("_range", F.spark_partition_id()), "ranges")
+    earlier = Window.partitionBy(*account).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = lines.groupBy("_range", *account).agg(F.sum("net_amount").alias("_total")).select(
+        F.col("_range").alias("_of"), F.struct(*account).alias("_account"), F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_start"))
+    so_far = F.sum("net_amount").over(
+        Window.partitionBy("_range", *account).orderBy(*posted).rowsBetween(Window.unboundedPreceding, 0))
+    # structs compare null account codes as equal
+    return lines.withColumn("_sum", so_far).join(
+        starts, (F.col("_range") == F.col("_of")) & (F.struct(*account) == F.col("_account"))).select(
+        *account, "journal_line_id", "journal_date", "journal_number", "net_amount", (F.col("_start") + F.col("_sum")).cast(DEC28).alias("running_balance"))
 
 
 def profit_and_loss_by_month(ledgers: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,8 +7,9 @@
   stop, adds nothing twice.
 * :func:`upsert_journal_lines` merges newly synced journal lines into one
   current table keyed by line id, keeping the latest posting of each line.
-  Every merge writes a new committed version; readers use the newest one, so a
-  stop leaves the previous version current and a re-run reaches the same state.
+  Each batch is a small committed folder of changes that readers merge, and now
+  and then the changes become a new merged table. A stop leaves the table as it
+  was, and a re-run reaches the same state.
 
 Commit rule for both: a folder counts once Spark's committer has written its
 ``_SUCCESS`` marker; anything else is the remains of a stopped write and is
@@ -24,9 +25,9 @@ from pyspark.sql import functions as F
 
 from clinicscope.operators import warehouse
 from clinicscope.plans.outputs import list_committed, write_once
+from clinicscope.schemas import JOURNAL_LINES
 
 _BATCH_PREFIX = "loaded_to="
-_VERSION_PREFIX = "version="
 
 
 def loaded_sale_id(spark: SparkSession, target_dir: str) -> int | None:
@@ -68,10 +69,13 @@ JOURNAL_COLUMNS = ["journal_line_id", "journal_id", "journal_number", "journal_d
                    "net_amount", "created_date_utc"]
 
 
-def current_journal_version(spark: SparkSession, target_dir: str) -> tuple[int, str] | None:
-    versions = [(int(p.rsplit(_VERSION_PREFIX, 1)[1]), p) for p in list_committed(spark, target_dir)
-                if _VERSION_PREFIX in p.rsplit("/", 1)[-1]]
-    return max(versions) if versions else None
+def _journal_folders(spark: SparkSession, target_dir: str) -> tuple[str | None, list[str], int]:
+    """The newest merged table, the changes that came after it, and the highest number in use."""
+    folders = {tuple(p.rstrip("/").rsplit("/", 1)[-1].split("-")): p for p in list_committed(spark, target_dir)}
+    merged = max((number for kind, number in folders if kind == "merged"), default=None)
+    changes = sorted(number for kind, number in folders if kind == "changes" and (merged is None or number > merged))
+    last = max((int(number) for _, number in folders), default=0)
+    return merged and folders["merged", merged], [folders["changes", number] for number in changes], last
 
 
 def latest_per_line(lines: DataFrame) -> DataFrame:
@@ -88,26 +92,28 @@ def latest_per_line(lines: DataFrame) -> DataFrame:
                        F.col("_k._t").alias("created_date_utc"))
 
 
-def upsert_journal_lines(spark: SparkSession, batch: DataFrame, target_dir: str) -> str:
-    """Merge a batch of journal lines into the current table; return the new
-    version's folder.
+def upsert_journal_lines(spark: SparkSession, batch: DataFrame, target_dir: str, merge_after: int = 16) -> str:
+    """Add a batch of journal lines to the current table; return the folder of its rows.
 
-    The merge is one distributed aggregation (partial per task, then per line
-    id) over the current version and the batch. Re-applying a batch yields the
-    same rows, since the latest posting of each line wins either way.
+    A batch writes only its own lines. Readers merge it with the rest, so the latest posting
+    of each line wins whenever it came, and a batch applied again changes nothing. Once
+    ``merge_after`` batches have gathered, they are merged into a new table, which costs a
+    rewrite for that many batches instead of one for each.
     """
-    current = current_journal_version(spark, target_dir)
-    incoming = batch.select(*JOURNAL_COLUMNS)
-    merged_input = incoming if current is None else spark.read.parquet(current[1]).select(
-        *JOURNAL_COLUMNS).unionByName(incoming)
-    number = 1 if current is None else current[0] + 1
-    path = f"{target_dir.rstrip('/')}/{_VERSION_PREFIX}{number:08d}"
-    write_once(latest_per_line(merged_input), path)
+    number = _journal_folders(spark, target_dir)[2] + 1
+    path = f"{target_dir.rstrip('/')}/changes-{number:08d}"
+    rows = batch.select(*[F.col(c).cast(JOURNAL_LINES[c].dataType) for c in JOURNAL_COLUMNS])
+    write_once(latest_per_line(rows), path)
+    if len(_journal_folders(spark, target_dir)[1]) >= merge_after:
+        write_once(read_journal_target(spark, target_dir), f"{target_dir.rstrip('/')}/merged-{number:08d}")
     return path
 
 
 def read_journal_target(spark: SparkSession, target_dir: str) -> DataFrame:
-    current = current_journal_version(spark, target_dir)
-    if current is None:
-        raise FileNotFoundError(f"no committed version under {target_dir}")
-    return spark.read.parquet(current[1]).select(*JOURNAL_COLUMNS)
+    """The current table: one row per journal line."""
+    merged, changes, _ = _journal_folders(spark, target_dir)
+    if merged is None and not changes:
+        raise FileNotFoundError(f"no committed journal lines under {target_dir}")
+    if not changes:
+        return spark.read.parquet(merged).select(*JOURNAL_COLUMNS)
+    return latest_per_line(spark.read.parquet(*([merged] if merged else []), *changes).select(*JOURNAL_COLUMNS))

@@ -21,6 +21,7 @@ from clinicscope.operators import (
     journals,
     linkage,
     models,
+    opening,
     quality,
     reports,
     service_paths,
@@ -420,6 +421,11 @@ def customer_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.link_records(_read(spark, data_dir, ["d_customer", "f_sales", "d_date"]))
 
 
+def clinic_opening_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open days of each clinic and week, for rostering and planning."""
+    return opening.clinic_opening_weeks(_read(spark, data_dir, ["clinic_closures", "d_date", "d_clinic"]))
+
+
 def next_service_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which services follow each service at an animal's next attendance."""
     return service_paths.next_service_paths(_read(spark, data_dir, ["f_sales", "d_product", "d_date"]))

@@ -87,6 +87,14 @@ D_USER = T.StructType(
     ]
 )
 
+CLINIC_CLOSURES = T.StructType(
+    [
+        T.StructField("clinic_tk", T.LongType()),
+        T.StructField("closed_tk", T.IntegerType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
 # Ledger journal lines. Ledgers share most columns but not their order; some
 # carry extra columns (reference, tracking_name), so only these are required.
 JOURNAL_LINES = T.StructType(
@@ -118,4 +126,5 @@ WAREHOUSE = {
     "d_clinic": D_CLINIC,
     "d_product": D_PRODUCT,
     "d_user": D_USER,
+    "clinic_closures": CLINIC_CLOSURES,
 }

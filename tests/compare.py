@@ -14,7 +14,7 @@ from clinicscope.plans import jobs
 
 TABLES = [
     "f_sales", "d_customer", "d_patient", "d_date", "d_practice", "d_clinic", "d_product",
-    "d_user", "journals_a", "journals_b",
+    "d_user", "clinic_closures", "journals_a", "journals_b",
 ]
 
 

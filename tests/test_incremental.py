@@ -31,6 +31,18 @@ def test_append_is_idempotent_and_resumes(spark, data_root):
     assert rows_of(got.collect()) == rows_of(warehouse.enriched_sales(t).collect())
 
 
+def test_a_batch_writes_only_its_own_lines(spark, data_root, tmp_path):
+    lines = read_ledger(spark, f"{data_root}/odd", "journals_a").where("journal_line_id is not null")
+    want = rows_of(incremental.latest_per_line(lines.select(*incremental.JOURNAL_COLUMNS)).collect())
+    incremental.upsert_journal_lines(spark, lines, str(tmp_path), merge_after=3)
+    few = lines.limit(5)
+    for n in range(4):  # the third folder of changes starts a merge
+        path = incremental.upsert_journal_lines(spark, few, str(tmp_path), merge_after=3)
+        assert spark.read.parquet(path).count() <= 5
+        assert rows_of(incremental.read_journal_target(spark, str(tmp_path)).collect()) == want
+    assert [p.name for p in sorted(tmp_path.iterdir()) if p.name.startswith("merged")] == ["merged-00000003"]
+
+
 def test_upsert_keeps_latest_posting(spark, data_root):
     lines = read_ledger(spark, f"{data_root}/odd", "journals_a")
     target = tempfile.mkdtemp(prefix="upsert-")
