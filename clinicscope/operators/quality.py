@@ -10,12 +10,14 @@ those reduced sets meet the dimensions.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicscope.operators.tables import non_null_counts
 from clinicscope.operators.warehouse import FACT_COLUMNS
+from clinicscope.session import stored
 
 # Fact key column and dimension table of each link, in report order.
 FACT_LINKS = [
@@ -107,30 +109,31 @@ def sales_deduplicated(sales: DataFrame) -> DataFrame:
 def sales_line_validation(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per fact line and load rule it breaks.
 
-    Key rules are decided on distinct key values (unknown keys are few) and
-    applied to every line, so each copy of a line reports its rules. Every
+    Key rules are decided on distinct key values (unknown keys are few), which one
+    pass gathers for all dimensions, and applied to every line, so each copy of a line
+    reports its rules. Every
     copy after the first of an identical row also reports 'repeated_line';
     copies can only be among lines whose sale id repeats, so only those are
     compared as whole rows.
     """
     s = tables["f_sales"].select(*FACT_COLUMNS)
-
-    def member(dim: str, key: str, col: str, flag: str, df: DataFrame) -> DataFrame:
-        # unknown keys are few: find them on distinct key values, then flag lines
-        # with a join the planner can broadcast once it sees their size
-        known = tables[dim].select(F.col(key).alias("_known")).where(F.col("_known").isNotNull()).distinct()
-        values = s.select(F.col(col).alias("_v")).where(F.col("_v").isNotNull()).distinct()
-        unknown = values.join(known, values._v == known._known, "left_anti").select(
-            F.col("_v").alias(flag), F.lit(True).alias(f"{flag}_missing"))
-        return df.join(unknown, df[col] == unknown[flag], "left")
-
-    checked = s.withColumn("_copies", F.lit(1))
-    for dim, key, col, flag in [
+    links = [
         ("d_customer", "customer_tk", "customer_tk", "_cu"), ("d_product", "product_tk", "product_tk", "_pr"),
         ("d_clinic", "clinic_tk", "clinic_tk", "_cl"), ("d_patient", "patient_tk", "patient_tk", "_pa"),
         ("d_user", "user_tk", "user_tk", "_us"), ("d_date", "date_tk", "invoice_date_tk", "_dt"),
-    ]:
-        checked = member(dim, key, col, flag, checked)
+    ]
+
+    def tagged(flag: str, column: str):
+        return F.struct(F.lit(flag).alias("_flag"), F.col(column).cast("bigint").alias("_value"))
+
+    used = s.select(F.inline(F.array(*[tagged(flag, col) for _, _, col, flag in links]))).where("_value is not null").distinct()
+    known = reduce(DataFrame.union, [tables[dim].select(tagged(flag, key).alias("k")).select("k.*") for dim, key, _, flag in links])
+    missing = stored(used.join(known, ["_flag", "_value"], "left_anti"), "unknown-keys")
+    checked = s
+    for _, _, col, flag in links:  # few keys, so the planner broadcasts them
+        own = missing.where(F.col("_flag") == flag).select(F.col("_value").alias(flag), F.lit(True).alias(f"{flag}_missing"))
+        checked = checked.join(own, F.col(col) == F.col(flag), "left")
+
     def unknown(c: str, flag: str):
         return F.coalesce(F.col(f"{flag}_missing"), F.lit(False))
 
