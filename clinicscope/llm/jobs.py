@@ -25,13 +25,15 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Surface counts, the posterior probability of good quality, and whether the document stays."""
-    return quality_rules.judge(read_documents(spark, folder)).select("doc_id", "quality.*")
+    first = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    judged = quality_rules.judge(read_documents(spark, folder)).select("doc_id", "quality.*")
+    return judged.select("doc_id", *first, *[c for c in judged.columns if c not in ("doc_id", *first)])
 
 
 def training_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of 1.5 times the corpus takes of each document, with sources weighted 5, 2, 1 in turn."""
     docs = read_documents(spark, folder).select("doc_id", "source", source_mix.count_words().alias("words"))
-    return source_mix.mix_sources(docs, F.col("words")).select("doc_id", "source", "mix.*")
+    return source_mix.mix_sources(docs, F.col("words")).select("doc_id", "mix.*", "source")
 
 
 def token_length_histogram(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:

@@ -100,21 +100,26 @@ def rejection_limits(tests: DataFrame) -> DataFrame:
     return share.where(passed).groupBy("alphabet", "length_class").agg(F.min("step").alias("limit"))
 
 
+def _place(span: Column) -> Column:
+    return F.struct(span["start"].alias("start"), span["kind"].alias("kind"), span["end"].alias("end"))
+
+
 def find_secrets(docs: DataFrame, text: str = "text", id_column: str = "doc_id") -> DataFrame:
     """One row per document: its id, ``base`` and ``spans`` (arrays of start,
-    kind, end, value, in text order). ``base`` has what the patterns find, and
-    ``spans`` also the tokens that pass the randomness tests.
+    kind and end, in text order). ``base`` has what the patterns find, and
+    ``spans`` also the tokens that pass the randomness tests. The secrets
+    themselves are neither returned nor written anywhere.
     """
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     base = F.array_sort(F.concat(*[find_spans(body, kind, *how) for kind, how in PATTERNS.items()]))
     found = docs.select(F.col(f"`{id_column}`"), base.alias("base"), find_spans(body, "random", TOKEN).alias("tokens"))
     new = F.filter("tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
     tested = F.transform(new, lambda t: F.struct(t.alias("span"), randomness(t["value"]).alias("test")))
-    # written once: only ids and spans are kept of the text
-    found = stored(found.select(f"`{id_column}`", "base", tested.alias("tokens")).select(
+    # written once: only ids and places are kept of the text
+    found = stored(found.select(f"`{id_column}`", F.transform("base", _place).alias("base"), tested.alias("tokens")).select(
         f"`{id_column}`", "base", F.transform("tokens", lambda t: F.struct(
-            t["span"].alias("span"), t["test"]["alphabet"].alias("alphabet"),
-            F.floor(F.log2(F.length(t["span"]["value"]))).cast("int").alias("length_class"),
+            _place(t["span"]).alias("span"), t["test"]["alphabet"].alias("alphabet"),
+            F.floor(F.log2(t["span"]["end"] - t["span"]["start"])).cast("int").alias("length_class"),
             F.least(F.lit(200), F.floor(-10 * F.log10(F.greatest(t["test"]["p"], F.lit(1e-30))))).cast("int").alias("step"))).alias("tokens")), "tokens")
     limits = rejection_limits(found.select(F.inline("tokens")))
     # at most three alphabets and 31 length classes

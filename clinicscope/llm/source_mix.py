@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from clinicscope.functions.expressions import free_name
 from clinicscope.llm.words import blocks
 from clinicscope.operators.customers import global_rank
 from clinicscope.session import stored
@@ -140,9 +141,9 @@ def first_words(text: pa.Array, n: pa.Array) -> pa.Array:
 
 def mixed_documents(mixed: DataFrame, text: str = "text", output: str = "mix") -> DataFrame:
     """The mix itself: a row for every pass over a document; the last pass may end early."""
-    size, taken = F.col(f"{output}.size"), F.col(f"{output}.taken")
-    passes = mixed.where(taken > 0).withColumn("_pass", F.explode(F.sequence(F.lit(0), F.ceil(taken / size).cast("int") - 1)))
-    part = F.least(size, taken - F.col("_pass") * size)
+    size, taken, turn = F.col(f"{output}.size"), F.col(f"{output}.taken"), free_name(mixed.columns, "pass")
+    passes = mixed.where(taken > 0).withColumn(turn, F.explode(F.sequence(F.lit(0), F.ceil(taken / size).cast("int") - 1)))
+    part = F.least(size, taken - F.col(turn) * size)
     whole = passes.where(part == size)
     cut = passes.where(part < size).withColumn(text, first_words(F.col(text), part))
-    return whole.unionByName(cut).drop("_pass", output)
+    return whole.unionByName(cut).drop(turn, output)
