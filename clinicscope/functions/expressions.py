@@ -9,6 +9,7 @@ use calendar months. Each has its own helper.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,14 @@ def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def free_name(columns: Iterable[str], name: str) -> str:
+    """``name``, lengthened until no column has it (case aside)."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def contains_keyword(c: str | Column, keyword: str) -> Column:
     """Literal, case-insensitive substring test; a null name never matches.
 
