@@ -15,7 +15,8 @@ Shuffling all windows would take many times the size of the text. Instead:
    of copies in one place.
 3. Each document gets the list of its windows that came earlier elsewhere.
 
-Null texts and texts below ``length`` words stay as they are.
+Null texts, texts below ``length`` words and documents without an id stay as they are.
+Ids must be unique.
 """
 
 from __future__ import annotations
@@ -106,15 +107,14 @@ def _without(length: int):
 def remove_repeated_passages(docs: DataFrame, length: int = 50, text: str = "text", id_column: str = "doc_id") -> DataFrame:
     """One row per document: its id, ``n_words``, ``n_removed`` and ``kept_words``,
     the remaining words joined by single spaces."""
-    body = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text}`").alias("text"))
+    rows = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text}`").alias("text"))
+    body = rows.where("id is not null")
     anchors = body.select("id", F.explode(_anchors(length)("text")).alias("anchor"))
     in_several = anchors.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     shared = anchors.join(in_several.select("anchor"), "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
-    # both joins of the texts are left joins by id, so that Spark moves the texts once
+    # all joins of the texts are left joins of the same rows by id, so that Spark moves the texts once
     windows = body.join(shared, "id", "left").select("id", F.explode(_shared_windows(length)("text", "anchors")).alias("window"))
     first = windows.groupBy("window").agg(F.min("id").alias("first"))
-    # coalesce keeps the planner from adding "id is not null" to one of three reads of the texts, so all share one shuffle
-    later = F.coalesce(F.col("id") > F.col("first"), F.lit(False))
-    gone = windows.join(first, "window").where(later).groupBy("id").agg(F.collect_set("window").alias("gone"))
-    return body.join(gone, "id", "left").select("id", _without(length)("text", "gone").alias("r")).select(
+    gone = windows.join(first, "window").where("id > first").groupBy("id").agg(F.collect_set("window").alias("gone"))
+    return body.join(gone, "id", "left").unionByName(rows.where("id is null"), allowMissingColumns=True).select("id", _without(length)("text", "gone").alias("r")).select(
         F.col("id").alias(id_column), "r.*")

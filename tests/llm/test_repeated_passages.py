@@ -41,3 +41,10 @@ def test_passages_match_a_plain_version(spark):
 
 def test_empty_table(spark):
     assert repeated_passages.remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_documents_without_an_id_stay_as_they_are(spark):
+    text = " ".join(f"w{k}" for k in range(60))
+    docs = spark.createDataFrame([(None, text), (2, text), (None, text), (3, text)], "doc_id long, text string")
+    removed = sorted((r.doc_id or 0, r.n_removed) for r in repeated_passages.remove_repeated_passages(docs).collect())
+    assert removed == [(0, 0), (0, 0), (2, 0), (3, 60)]
