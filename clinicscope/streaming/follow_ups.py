@@ -8,13 +8,13 @@ gap can only shrink), so alerts are only ever added: an alert once emitted
 stays valid, and after the stream drains the alerted sale ids are exactly
 those the batch insight flags.
 
-State is kept per customer and period of ``PERIOD_DAYS``, so the periods of a large
-customer spread over tasks. A consult late in a period is also sent to the next one, where it
-counts as a predecessor only. There is one entry per distinct consult timestamp (its
-smallest sale id and how many lines carry that id), so an entry's size is bounded by the
-calendar rather than by the number of lines. The state update is a small pandas helper run
-by ``applyInPandasWithState``. A line that arrives again would be alerted again, so a second
-state, of alerted sale ids, lets each of them pass once.
+A customer's time is cut into blocks as long as the gap that still counts. Of the consults in one
+block, all but the first follow another one, and the first does if the block before ended late
+enough. So the history of a customer is one short entry for each block, however many lines there are.
+State is kept per ``CUSTOMERS`` neighbouring customer keys and ``BLOCKS`` blocks: few enough calls of
+the pandas helper for millions of customers, while a large customer still spreads over tasks. The last
+block of such a period is also sent to the next one, where it counts as a predecessor only. A line that
+arrives again would be alerted again, so a second state, of alerted sale ids, lets each of them pass once.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterator, Mapping
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +35,10 @@ from clinicscope.streaming.sales import read_sales_stream
 
 DAY_US = 86_400_000_000
 EPOCH = dt.datetime(1970, 1, 1)
-PERIOD_DAYS = 32
+CUSTOMERS, BLOCKS = 2048, 24
+NO_ID = 2**63 - 1  # a line without an id comes last at its time
 
-STATE_SCHEMA = "ts array<bigint>, first_id array<bigint>, first_n array<int>"
+STATE_SCHEMA = "customer array<bigint>, first array<bigint>, sale_id array<bigint>, alerted array<boolean>, last array<bigint>"
 ALERT_SCHEMA = "customer_tk bigint, sale_id bigint, invoice_date_us bigint"
 
 
@@ -45,52 +47,34 @@ def _micros(c):
     return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), c)
 
 
-def _period_us(days: int) -> int:
-    """Length of a period: no predecessor within ``days`` lies further back than the period before."""
-    return max(PERIOD_DAYS, days + 1) * DAY_US
-
-
 def make_state_update(days: int):
-    """The state update of a customer's period for a follow-up threshold of ``days``."""
+    """The state update of a group of customers and a period for a follow-up threshold of ``days``."""
     limit_us = (days + 1) * DAY_US
 
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        entries: dict[int, list] = {}
-        if state.exists:
-            for t, f, n in zip(*state.get):
-                entries[int(t)] = [None if f is None or pd.isna(f) else int(f), int(n)]
-        alerts: dict[int, int] = {}
-        for pdf in batches:
-            for t, sid in zip(pdf["ts_us"].tolist(), pdf["sale_id"].tolist()):
-                t = int(t)
-                sid = None if sid is None or pd.isna(sid) else int(sid)
-                e = entries.get(t)
-                if e is None:
-                    entries[t] = [sid, 1 if sid is not None else 0]
-                elif sid is None:
-                    continue
-                elif e[0] is None:
-                    e[0], e[1] = sid, 1
-                elif sid < e[0]:
-                    alerts[e[0]] = t      # the old first now has a same-time predecessor
-                    e[0], e[1] = sid, 1
-                elif sid == e[0]:
-                    e[1] += 1
-                    alerts[sid] = t       # a second copy follows the first at gap 0
-                else:
-                    alerts[sid] = t       # not first at its time: gap 0
-        prev = None
-        for t in sorted(entries):
-            e = entries[t]
-            if e[0] is not None and (e[1] > 1 or (prev is not None and t - prev < limit_us)):
-                alerts[e[0]] = t
-            prev = t
-        keys = sorted(entries)
-        state.update((keys, [entries[k][0] for k in keys], [entries[k][1] for k in keys]))
-        alerts = {sid: t for sid, t in alerts.items() if t // _period_us(days) == key[1]}
-        if alerts:
-            yield pd.DataFrame({"customer_tk": [key[0]] * len(alerts), "sale_id": list(alerts),
-                                "invoice_date_us": list(alerts.values())})
+        def alerts(customer, sale, at, chosen):
+            chosen = chosen & (sale != NO_ID) & (at // limit_us // BLOCKS == key[1])
+            return pd.DataFrame({"customer_tk": customer[chosen], "sale_id": sale[chosen], "invoice_date_us": at[chosen]})
+
+        # the first consult of each customer's blocks, and the time of the last one
+        stored = state.get if state.exists else ([], [], [], [], [])
+        customer, first, sale, alerted, last = (np.array(x, bool if k == 3 else np.int64) for k, x in enumerate(stored))
+        for lines in batches:
+            new = [lines[c].to_numpy(np.int64) for c in ("customer_tk", "ts_us", "sale_id")]
+            customer, first, sale = (np.concatenate(x) for x in zip((customer, first, sale), new))
+            alerted, last = np.concatenate([alerted, np.zeros(len(lines), bool)]), np.concatenate([last, new[1]])
+            order = np.lexsort((~alerted, sale, first, customer))
+            customer, first, sale, alerted, last = (x[order] for x in (customer, first, sale, alerted, last))
+            block = first // limit_us
+            leads = np.ones(len(block), bool)
+            leads[1:] = (customer[1:] != customer[:-1]) | (block[1:] != block[:-1])
+            yield alerts(customer, sale, first, ~leads & ~alerted)
+            last = np.maximum.reduceat(last, np.flatnonzero(leads)) if len(last) else last
+            customer, first, sale, alerted = (x[leads] for x in (customer, first, sale, alerted))
+        follows = np.zeros(len(first), bool)
+        follows[1:] = (customer[1:] == customer[:-1]) & (first[1:] - last[:-1] < limit_us)
+        yield alerts(customer, sale, first, follows & ~alerted)
+        state.update(tuple(x.tolist() for x in (customer, first, sale, alerted | follows, last)))
 
     return update
 
@@ -110,11 +94,12 @@ def consult_events(lines: DataFrame, tables: Mapping[str, DataFrame], keyword: s
 
 def follow_up_alert_stream(events: DataFrame, days: int = 14) -> DataFrame:
     """Alerts (customer_tk, sale_id, invoice_date) from consult events, one for each sale id."""
-    def period(us):
-        return F.floor(us / F.lit(_period_us(days))).cast("bigint")
-
-    own, last = period(F.col("ts_us")), period(F.col("ts_us") + (days + 1) * DAY_US)
-    alerts = events.withColumn("period", F.explode(F.sequence(own, last))).groupBy("customer_tk", "period").applyInPandasWithState(
+    block = F.floor(F.col("ts_us") / F.lit((days + 1) * DAY_US)).cast("bigint")
+    own, following = (F.floor(b / F.lit(BLOCKS)).cast("bigint") for b in (block, block + 1))
+    events = events.select("customer_tk", "ts_us", F.coalesce("sale_id", F.lit(NO_ID)).alias("sale_id"),
+                           F.floor(F.col("customer_tk") / F.lit(CUSTOMERS)).alias("customers"),
+                           F.explode(F.sequence(own, following)).alias("period"))
+    alerts = events.groupBy("customers", "period").applyInPandasWithState(
         make_state_update(days), ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     when = F.timestamp_add("MICROSECOND", F.col("invoice_date_us"), F.lit(EPOCH).cast("timestamp_ntz")).alias("invoice_date")
     return alerts.select("customer_tk", "sale_id", when).dropDuplicates(["sale_id"])

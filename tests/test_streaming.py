@@ -132,3 +132,20 @@ def test_a_line_that_arrives_again_alerts_once(spark, tmp_path):
     assert alerted_after([5, 0, 3, 7, 1, 6, 2, 4]) == [1, 3, 4, 6]
     assert alerted_after([1, 4, 1, 6]) == [1, 3, 4, 6]
     assert alerted_after([0]) == [0, 1, 3, 4, 6]  # a line that comes twice follows itself
+
+
+def test_neighbouring_customers_share_their_state(spark, tmp_path):
+    # made-up consults: each customer comes twice, one in three of them within two weeks
+    start = dt.datetime(2024, 1, 1)
+    lines = [(c, 10 * c + k, start + dt.timedelta(days=k * (9 if c % 3 == 0 else 20))) for c in range(2000) for k in (0, 1)]
+    schema = "customer_tk long, sale_id long, at timestamp_ntz"
+    spark.createDataFrame(lines, schema).write.parquet(f"{tmp_path}/lines")
+    events = spark.readStream.schema(schema).parquet(f"{tmp_path}/lines").select(
+        "customer_tk", F.unix_micros(F.col("at").cast("timestamp")).alias("ts_us"), "sale_id")
+    query = follow_ups.follow_up_alert_stream(events).writeStream.format("parquet").option("path", f"{tmp_path}/alerts").option(
+        "checkpointLocation", f"{tmp_path}/progress").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sorted(r.sale_id for r in spark.read.parquet(f"{tmp_path}/alerts").collect()) == [10 * c + 1 for c in range(0, 2000, 3)]
+    entries = [o["numRowsTotal"] for o in query.recentProgress[0]["stateOperators"] if o["operatorName"] == "applyInPandasWithState"
+               or o["operatorName"] == "flatMapGroupsWithState"]
+    assert entries and max(entries) < 10
