@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from clinicscope.operators import models, quality
 from clinicscope.plans import jobs
+from clinicscope.sources.warehouse import read_tables
 
 BATCH_JOBS = [
     "enriched_sales", "customer_directory", "sales_detail", "combined_journals", "follow_up_consults",
@@ -50,3 +52,10 @@ def test_date_range_reaches_the_fact_scan(spark, data_root):
     plan = _plan(jobs.sales_in_date_range(spark, f"{data_root}/sf0.001"))
     scans = [ln for ln in plan.splitlines() if "FileScan parquet" in ln and "f_sales" in ln]
     assert scans and all("invoice_date_tk" in ln.split("PushedFilters")[1].split("]")[0] for ln in scans)
+
+
+def test_detail_shuffles_lines_before_names_are_added(spark, data_root):
+    plan = jobs.sales_detail(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    joins = [ln for ln in plan.splitlines() if "Join Inner" in ln]
+    depth = {key: next(ln.index("Join") for ln in joins if key in ln) for key in ("_pa_tk", "_pr_tk", "_u_tk", "_c_tk")}
+    assert depth.pop("_pa_tk") > max(depth.values())
