@@ -87,17 +87,16 @@ def distinct_lines(sales: DataFrame, key: str = "sale_id") -> DataFrame:
     """Distinct full rows of ``sales`` (nulls equal to nulls), exact.
 
     Identical rows share ``key``, so only rows whose key occurs more than once
-    can be copies. Those keys are found with a narrow shuffle; rows with a
-    unique key pass through as they are, and only the others are compared as
-    whole rows. The planner broadcasts the repeated-key set when it is small
-    at run time (a map-side split of the lines) and uses a sort-merge join
-    otherwise.
+    can be copies. The hashes of those keys are found with a narrow shuffle and written
+    to the shared work folder, so the planner knows their size before it joins: as long
+    as they are few it broadcasts them, and no line with a key of its own is shuffled. The
+    others are compared as whole rows.
     """
-    repeated = _repeated_ids(sales, key).withColumn("_rep", F.lit(True))
-    tagged = sales.join(repeated, sales[key].eqNullSafe(repeated._rk), "left").select(
-        *[sales[c] for c in sales.columns], F.coalesce(F.col("_rep"), F.lit(False)).alias("_rep"))
-    unique = tagged.where(~F.col("_rep")).drop("_rep")
-    copies = tagged.where(F.col("_rep")).drop("_rep").dropDuplicates()
+    hashed = F.xxhash64(sales[key])
+    repeated = sales.select(hashed.alias("_rk")).groupBy("_rk").agg(F.count(F.lit(1)).alias("_k")).where("_k > 1").select("_rk")
+    repeated = stored(repeated, "repeated-keys")
+    unique = sales.join(repeated, hashed == repeated._rk, "left_anti")
+    copies = sales.join(repeated, hashed == repeated._rk, "left_semi").dropDuplicates()
     return unique.unionByName(copies)
 
 

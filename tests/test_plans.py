@@ -59,3 +59,18 @@ def test_detail_shuffles_lines_before_names_are_added(spark, data_root):
     joins = [ln for ln in plan.splitlines() if "Join Inner" in ln]
     depth = {key: next(ln.index("Join") for ln in joins if key in ln) for key in ("_pa_tk", "_pr_tk", "_u_tk", "_c_tk")}
     assert depth.pop("_pa_tk") > max(depth.values())
+
+
+def test_lines_with_an_id_of_their_own_are_not_shuffled(spark, tmp_path):
+    # made-up lines, of which every thousandth was loaded twice
+    lines = spark.range(20_000).selectExpr("id AS sale_id", "sha2(string(id), 256) AS note")
+    lines.union(lines.where("sale_id % 1000 = 0")).write.parquet(f"{tmp_path}/lines")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")  # the lines are larger, the repeated ids are not
+    try:
+        result = quality.sales_deduplicated(spark.read.parquet(f"{tmp_path}/lines"))
+        plan = _plan(result)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan
+    assert result.count() == 20_000 and result.distinct().count() == 20_000
