@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicscope.functions.expressions import contains_keyword, line_total
+from clinicscope.operators.quality import distinct_lines
 from clinicscope.operators.warehouse import sales_detail
 
 DEC23 = "decimal(23,2)"
@@ -189,27 +190,26 @@ def clinician_monthly_activity(tables: Mapping[str, DataFrame]) -> DataFrame:
 def visit_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per visit (invoice): distinct lines, parties, dates and totals.
 
-    Lines are shuffled once by visit id; the de-duplication of repeated lines
-    and the per-visit aggregation then both run inside that partitioning
-    (visit id is part of the full-row key), so there is a single exchange. A
-    visit is one invoice of a handful of lines, so no visit partition is
-    large. (Partial aggregation before the shuffle was measured slower: the two
-    distinct counts expand every line three times.)
+    Only lines whose id repeats are compared as whole rows. The other lines are
+    shuffled once, by visit id and with the columns needed. A visit is one invoice of a
+    handful of lines, so its sets of customers and clinics are small, and
+    cheaper than distinct counts, which expand every line three times.
     """
     cal = tables["d_date"].select(F.col("date_tk").alias("_d_tk"), "date_field")
-    s = tables["f_sales"].where(F.col("visit_id").isNotNull())
-    lines = s.repartition("visit_id").dropDuplicates()
-    j = lines.join(cal, lines.invoice_date_tk == cal._d_tk, "left")
-    return j.groupBy("visit_id").agg(
+    lines = distinct_lines(tables["f_sales"].where(F.col("visit_id").isNotNull()))
+    j = lines.join(cal, lines.invoice_date_tk == cal._d_tk, "left").select(
+        "visit_id", "customer_tk", "clinic_tk", "date_field", line_total("unit_sale", "fixed_sale").alias("_sale"),
+        line_total("unit_cost", "fixed_cost").alias("_cost"))
+    return j.repartition("visit_id").groupBy("visit_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.min("customer_tk").alias("customer_tk"),
         F.min("clinic_tk").alias("clinic_tk"),
-        F.countDistinct("customer_tk").alias("customers"),
-        F.countDistinct("clinic_tk").alias("clinics"),
+        F.size(F.collect_set("customer_tk")).cast("long").alias("customers"),
+        F.size(F.collect_set("clinic_tk")).cast("long").alias("clinics"),
         F.min("date_field").alias("first_date"),
         F.max("date_field").alias("last_date"),
-        F.sum(line_total("unit_sale", "fixed_sale")).cast(DEC23).alias("sale"),
-        F.sum(line_total("unit_cost", "fixed_cost")).cast(DEC23).alias("cost"),
+        F.sum("_sale").cast(DEC23).alias("sale"),
+        F.sum("_cost").cast(DEC23).alias("cost"),
     )
 
 

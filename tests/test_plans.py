@@ -74,3 +74,7 @@ def test_lines_with_an_id_of_their_own_are_not_shuffled(spark, tmp_path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" not in plan
     assert result.count() == 20_000 and result.distinct().count() == 20_000
+
+
+def test_visit_summary_does_not_multiply_lines(spark, data_root):
+    assert "Expand" not in _plan(jobs.visit_summary(spark, f"{data_root}/sf0.001"))
