@@ -57,11 +57,11 @@ def trial_balance_by_month(ledgers: Mapping[str, DataFrame]) -> DataFrame:
     lines = tag_ledgers(ledgers).select(
         "ledger", F.trim("account_code").alias("account_code"), "account_type", "journal_date", "net_amount")
     m = (F.year("journal_date") * 12 + F.month("journal_date") - 1).alias("_m")
-    monthly = lines.groupBy("ledger", "account_code", m).agg(F.sum("net_amount").alias("_mv"))
-    accounts = lines.groupBy("ledger", "account_code").agg(
-        F.min("account_type").alias("account_type"),
-        F.min(F.year("journal_date") * 12 + F.month("journal_date") - 1).alias("_lo"),
-        F.max(F.year("journal_date") * 12 + F.month("journal_date") - 1).alias("_hi"))
+    # a row per account and month, from which the rest follows
+    monthly = stored(lines.groupBy("ledger", "account_code", m).agg(
+        F.sum("net_amount").alias("_mv"), F.min("account_type").alias("account_type")), "account-months")
+    accounts = monthly.groupBy("ledger", "account_code").agg(
+        F.min("account_type").alias("account_type"), F.min("_m").alias("_lo"), F.max("_m").alias("_hi"))
     grid = accounts.select("ledger", "account_code", "account_type",
                            F.explode(F.sequence("_lo", "_hi")).alias("_m"))
     g, mo = grid.alias("g"), monthly.alias("m")

@@ -78,3 +78,8 @@ def test_lines_with_an_id_of_their_own_are_not_shuffled(spark, tmp_path):
 
 def test_visit_summary_does_not_multiply_lines(spark, data_root):
     assert "Expand" not in _plan(jobs.visit_summary(spark, f"{data_root}/sf0.001"))
+
+
+def test_trial_balance_reads_the_ledgers_once(spark, data_root):
+    files = jobs.trial_balance_by_month(spark, f"{data_root}/sf0.001").inputFiles()
+    assert files and not any("journals_" in f for f in files)  # all follows from the stored account months
