@@ -83,3 +83,8 @@ def test_visit_summary_does_not_multiply_lines(spark, data_root):
 def test_trial_balance_reads_the_ledgers_once(spark, data_root):
     files = jobs.trial_balance_by_month(spark, f"{data_root}/sf0.001").inputFiles()
     assert files and not any("journals_" in f for f in files)  # all follows from the stored account months
+
+
+def test_customer_features_do_not_multiply_lines(spark, data_root):
+    t = read_tables(spark, f"{data_root}/sf0.001", ["f_sales", "d_date", "d_product"])
+    assert "Expand" not in _plan(models.customer_features(t, jobs.REPORT_AS_OF))
