@@ -295,10 +295,9 @@ def month_lists(df: DataFrame, customer: str, ts: str, lo: int, hi: int) -> Data
     return seen.select(customer, months.alias("_months"))
 
 
-def lapsed_months(df: DataFrame, start_year: int = 2018, as_of=None, first_month: int = 8,
-                  customer: str = "customer_tk", ts: str = "invoice_date") -> DataFrame:
-    """(customer, _m, _anchor): each anchor at which a customer is lapsed, with
-    the customer's active months in the twelve before it.
+def lapsed_anchors(df: DataFrame, start_year: int = 2018, as_of=None, first_month: int = 8,
+                   customer: str = "customer_tk", ts: str = "invoice_date") -> DataFrame:
+    """Per customer, its active ``_months`` and the ``_anchors`` at which it is lapsed.
 
     A customer is lapsed at anchor A exactly when its latest active month q
     before A has its next active month at A + 12 or later, so the lapsed
@@ -307,7 +306,8 @@ def lapsed_months(df: DataFrame, start_year: int = 2018, as_of=None, first_month
     """
     first, last = lapse_bounds(start_year, as_of, first_month)
     if last < first:
-        return df.select(customer, F.lit(0).alias("_m"), F.lit(0).alias("_anchor")).limit(0)
+        none = F.array().cast("array<int>")
+        return df.select(customer, none.alias("_months"), none.alias("_anchors")).limit(0)
 
     def anchors(month, i):
         following = F.get("_months", i + 1)
@@ -317,7 +317,15 @@ def lapsed_months(df: DataFrame, start_year: int = 2018, as_of=None, first_month
 
     # months outside [first - 12, last + 11] can neither be reported nor end a lapse
     lists = month_lists(df, customer, ts, first - 12, last + 11)
-    lapsed = lists.select(customer, "_months", F.explode(F.flatten(F.transform("_months", anchors))).alias("_anchor"))
+    return lists.select(customer, "_months", F.flatten(F.transform("_months", anchors)).alias("_anchors"))
+
+
+def lapsed_months(df: DataFrame, start_year: int = 2018, as_of=None, first_month: int = 8,
+                  customer: str = "customer_tk", ts: str = "invoice_date") -> DataFrame:
+    """(customer, _m, _anchor): each anchor at which a customer is lapsed, with
+    the customer's active months in the twelve before it."""
+    lapsed = lapsed_anchors(df, start_year, as_of, first_month, customer, ts).select(
+        customer, "_months", F.explode("_anchors").alias("_anchor"))
     before = F.filter("_months", lambda m: (m >= F.col("_anchor") - 12) & (m < F.col("_anchor")))
     return lapsed.select(customer, F.explode(before).alias("_m"), "_anchor")
 
@@ -399,28 +407,34 @@ def lapsed_revenue_by_period(df: DataFrame, start_year: int = 2018, as_of=None,
     """Per lapse period: lapsed customers, their prior-year lines and the sum
     of ``amount`` over those lines (null when every amount is null).
 
-    Computed from per-customer-month totals, so the up-to-12-fold expansion of
-    the lapsed lines is never materialised.
+    Each line meets the list of anchors that report its customer's month, and lines are
+    totalled by that list. The calendar bounds how many lists there are, so no task keeps
+    totals per customer, and no line is repeated for each of its anchors.
     """
     spark = df.sparkSession
     as_of = as_date(as_of or dt.date.today())
     first, last = lapse_bounds(start_year, as_of, first_month)
     cal = F.broadcast(lapse_calendar(spark, start_year, as_of, first_month).select(
         F.col("anchor").alias("_anchor"), "period_no", "l_period"))
-    sums = (F.sum(amount).alias("_sale"),)
-    reported = lapsed_pairs(df, start_year, as_of, first_month, customer, ts, extra_aggs=sums)
+    lapsed = lapsed_anchors(df, start_year, as_of, first_month, customer, ts)
+    customers = lapsed.select(F.explode("_anchors").alias("_anchor")).groupBy("_anchor").agg(
+        F.count(F.lit(1)).alias("_customers"), F.lit(0).cast("long").alias("_n"), F.lit(None).alias("_sale"))
+    after = F.transform("_months", lambda m: F.struct(
+        m.alias("_m"), F.filter("_anchors", lambda a: (a > m) & (a <= m + 12)).alias("_reported")))
+    months = lapsed.select(customer, F.inline(after)).where(F.size("_reported") > 0)
+    lines = df.where(F.col(customer).isNotNull() & F.col(ts).isNotNull()).select(
+        customer, month_index(ts).alias("_m"), amount).where(F.col("_m").between(first - 12, last - 1))
     known = (
-        reported.groupBy(customer, "_anchor")
-        .agg(F.sum("_lines").alias("_n"), F.sum("_sale").alias("_sale"))
-        .groupBy("_anchor")
-        .agg(F.count(F.lit(1)).alias("_customers"), F.sum("_n").alias("_n"), F.sum("_sale").alias("_sale"))
+        lines.join(months, [customer, "_m"])
+        .groupBy("_reported").agg(F.count(F.lit(1)).alias("_n"), F.sum(amount).alias("_sale"))
+        .select(F.explode("_reported").alias("_anchor"), F.lit(0).cast("long").alias("_customers"), "_n", "_sale")
     )
     unknown = (
         _null_customer_anchors(df.select(customer, ts, amount), customer, ts, first, last)
         .groupBy("_anchor").agg(F.lit(0).cast("long").alias("_customers"),
                                 F.count(F.lit(1)).alias("_n"), F.sum(amount).alias("_sale"))
     )
-    both = known.unionByName(unknown).groupBy("_anchor").agg(
+    both = known.unionByName(customers).unionByName(unknown).groupBy("_anchor").agg(
         F.sum("_customers").alias("lapsed_customers"), F.sum("_n").alias("lapsed_lines"),
         F.sum("_sale").alias("lapsed_sale"))
     return both.join(cal, "_anchor").select(
@@ -481,7 +495,7 @@ def active_customer_sets(df: DataFrame, start_year: int = 2020, months: int = 18
 
 __all__ = [
     "follow_up_ids", "follow_ups", "consult_gaps", "care_episodes", "conversion_stamps",
-    "dental_visits", "conversions", "month_lists", "lapsed_months", "lapsed_pairs", "lapsed_clients", "lapsed_customer_sets",
+    "dental_visits", "conversions", "month_lists", "lapsed_anchors", "lapsed_months", "lapsed_pairs", "lapsed_clients", "lapsed_customer_sets",
     "lapsed_revenue_by_period", "active_months", "active_customers", "active_customer_sets",
     "month_calendar",
 ]
