@@ -52,19 +52,16 @@ def customer_features(tables: Mapping[str, DataFrame], as_of, walk_in_customer:
     lines = lines.where(F.col("date_field") <= cutoff).join(products, F.col("product_tk") == F.col("_pr"), "left")
     recent = F.col("date_field") > year_ago
     amount = line_total("unit_sale", "fixed_sale")
-    # one row per visit first, as distinct counts over lines would expand every line three times
-    visits = lines.groupBy("customer_tk", "visit_id").agg(
-        F.max("date_field").alias("_last"), F.min("date_field").alias("_first"), F.count(F.lit(1)).alias("_lines"),
-        F.sum(amount).alias("_sale"), F.max(recent).alias("_recent"), F.sum(F.when(recent, amount)).alias("_sale_12m"),
-        F.count("_cat").alias("_of_category"), *[F.count_if(F.col("_cat") == c).alias(f"_n_{c}") for c, _ in SERVICE_CATEGORIES])
-    g = visits.groupBy("customer_tk").agg(
-        F.max("_last").alias("_last"), F.min("_first").alias("_first"),
-        F.count("visit_id").alias("visits"), F.sum("_lines").alias("lines"),
-        F.sum("_sale").cast("double").alias("sale"),
-        F.count(F.when(F.col("_recent"), F.col("visit_id"))).alias("visits_12m"),
-        F.coalesce(F.sum("_sale_12m"), F.lit(0)).cast("double").alias("sale_12m"),
-        *[F.try_divide(F.sum(f"_n_{c}"), F.sum("_of_category")).alias(f"share_{c}") for c, _ in SERVICE_CATEGORIES],
-    )
+    # Visits are counted apart from the totals, so that the many rows per visit stay small:
+    # distinct counts beside the totals would expand every line three times.
+    visits = lines.groupBy("customer_tk", "visit_id").agg(F.max(recent).alias("_recent")).groupBy("customer_tk").agg(
+        F.count("visit_id").alias("visits"), F.count(F.when(F.col("_recent"), F.col("visit_id"))).alias("visits_12m"))
+    totals = lines.groupBy("customer_tk").agg(
+        F.max("date_field").alias("_last"), F.min("date_field").alias("_first"), F.count(F.lit(1)).alias("lines"),
+        F.sum(amount).cast("double").alias("sale"),
+        F.coalesce(F.sum(F.when(recent, amount)), F.lit(0)).cast("double").alias("sale_12m"),
+        *[F.try_divide(F.count_if(F.col("_cat") == c), F.count("_cat")).alias(f"share_{c}") for c, _ in SERVICE_CATEGORIES])
+    g = totals.join(visits, "customer_tk")
     return g.select(
         "customer_tk", whole_days(cutoff, "_last").alias("recency_days"),
         whole_days(cutoff, "_first").alias("tenure_days"), "visits", "lines", "sale", "visits_12m", "sale_12m",
