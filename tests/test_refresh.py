@@ -1,12 +1,16 @@
 """The nightly refresh writes eight datasets and a summary, and a run stopped
 part-way and restarted ends with the same outputs as one clean run."""
 
+import datetime as dt
+import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from clinicscope.operators import insights
 from clinicscope.plans import jobs
+from clinicscope.plans.outputs import write_once
 from clinicscope.plans.refresh import DATASETS, refresh, run_folder
 from clinicscope.sources.warehouse import read_ledger, read_tables
 
@@ -75,6 +79,20 @@ def test_refresh_uncapped_outputs_are_identical_after_restart(spark, data_root):
         assert rows_of(a.collect()) == rows_of(b.collect()), name
 
 
+def test_lapsed_lines_are_repeated_after_the_join(spark):
+    """Lines meet one row per customer and month, and only then are repeated for their periods."""
+    lines = spark.createDataFrame([(1, dt.datetime(2019, 1, 3))], "customer_tk long, invoice_date timestamp_ntz")
+    lapsed = insights.lapsed_clients(lines, 2018, "2021-06-01")
+    assert "Generate explode(_reported" in lapsed._jdf.queryExecution().optimizedPlan().toString()
+    assert lapsed.count() == 12
+
+
+def test_outputs_are_packed_with_zstd(spark):
+    out = tempfile.mkdtemp(prefix="packed-")
+    write_once(spark.range(3), f"{out}/ids")
+    assert [f for f in os.listdir(f"{out}/ids") if f.endswith(".zstd.parquet") or f.endswith(".zst.parquet")]
+
+
 def test_other_runs_under_one_root_give_their_own_results(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     out = tempfile.mkdtemp(prefix="refresh-runs-")
